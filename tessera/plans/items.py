@@ -64,9 +64,12 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
     Only the ``k`` centres reach the driver.
     """
     vectors = vectors.select("item_id", "features").persist()
-    dim = len(vectors.select("features").first()[0])
     target = min(k, vectors.select("features").distinct().limit(k).count())
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(
+    if target < 2:
+        first = vectors.select("features").first()
+        return vectors.select("item_id", F.lit(0).alias("cluster")), [list(map(float, first[0]))] if first else []
+    dim = len(vectors.select("features").first()[0])
+    model = KMeans(k=target, maxIter=max_iter, seed=seed, featuresCol="v").fit(
         vectors.select(array_to_vector("features").alias("v")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     previous = None
