@@ -70,15 +70,13 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
         F.when(a_drives, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_drives, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
     )
+    # The driving endpoint has a non-empty set, so every pair expands to at
+    # least one row; a left probe then keeps pairs with no shared friend.
     expanded = probes.join(
         edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("mid")), "src")
-    shared = expanded.join(
-        edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid")),
-        ["dst", "mid"], "left_semi",
-    )
-    counts = shared.groupBy("user_a", "user_b").agg(F.count("*").alias("n"))
-    return (
-        pairs.select("user_a", "user_b")
-        .join(counts, ["user_a", "user_b"], "left")
-        .select("user_a", "user_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("mutual_count"))
+    probed = expanded.join(
+        edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid"), F.lit(1).alias("hit")),
+        ["dst", "mid"], "left",
     )
+    return (probed.groupBy("user_a", "user_b")
+            .agg(F.count("hit").cast("bigint").alias("mutual_count")))

@@ -42,6 +42,12 @@ def _scored(posts: DataFrame, scorer=T.lexicon_scorer) -> DataFrame:
     return distinct_posts(posts).select("post_id", "user_id", T.scored_sentences("text", scorer).alias("s"))
 
 
+def _scored_rows(posts: DataFrame, scorer=T.lexicon_scorer) -> DataFrame:
+    """Sentences scored on every delivered row; callers reduce each post to a few
+    numbers and then keep one row per post, so the text itself never shuffles."""
+    return posts.select("post_id", "user_id", T.scored_sentences("text", scorer).alias("s"))
+
+
 def post_sentences(posts: DataFrame) -> DataFrame:
     return (distinct_posts(posts).select("post_id", F.posexplode(T.sentences("text")).alias("pos", "sentence"))
             .select("post_id", F.col("pos").cast("int"), "sentence", F.length("sentence").alias("length")))
@@ -59,16 +65,18 @@ def longest_sentence_class(posts: DataFrame, scorer=T.lexicon_scorer) -> DataFra
     """Class of each post's longest sentence (lowest position on ties)."""
     key = F.transform("s", lambda x: F.struct(x["length"].alias("length"), (-x["pos"]).alias("neg_pos"),
                                                x["pos"].alias("pos"), x["sentence_class"].alias("cls")))
-    return (_scored(posts, scorer).where(F.size("s") > 0)
+    return (_scored_rows(posts, scorer).where(F.size("s") > 0)
             .select("post_id", F.array_max(key).alias("m"))
             .select("post_id", F.col("m.pos").cast("int").alias("pos"), F.col("m.length").alias("length"),
-                    F.col("m.cls").cast("int").alias("sentence_class")))
+                    F.col("m.cls").cast("int").alias("sentence_class"))
+            .dropDuplicates(["post_id"]))
 
 
 def document_scores(posts: DataFrame, scorer=T.lexicon_scorer) -> DataFrame:
     """Per post: ``user_id``, sentence count, Σ class·length, Σ length."""
-    return (_scored(posts, scorer).select("post_id", "user_id", T.weighted_sums(F.col("s")).alias("w"))
-            .select("post_id", "user_id", "w.sentences", "w.class_length", "w.length"))
+    return (_scored_rows(posts, scorer).select("post_id", "user_id", T.weighted_sums(F.col("s")).alias("w"))
+            .select("post_id", "user_id", "w.sentences", "w.class_length", "w.length")
+            .dropDuplicates(["post_id"]))
 
 
 def document_sentiment(posts: DataFrame, policy: str = "corrected", scorer=T.lexicon_scorer) -> DataFrame:
