@@ -95,9 +95,16 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
     raise RuntimeError("k-means refinement did not settle")
 
 
-def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
-    """``(item_id, cluster)`` for every valid item vector."""
+def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
+                  include_id: bool = False) -> DataFrame:
+    """``(item_id, cluster)`` for every valid item vector.
+
+    ``include_id`` prepends the item id to each vector, as the original
+    clustering input did; by default the id is not a feature.
+    """
     valid = vector_checks(item_features).where("valid")
+    if include_id:
+        valid = valid.withColumn("features", F.concat(F.array(F.col("item_id").cast("double")), "features"))
     assigned, _ = stable_kmeans(valid, k, max_iter, seed)
     return assigned
 

@@ -44,15 +44,23 @@ def upsert_ratings(ratings: DataFrame, path: str, buckets: int = 16) -> None:
     upsert_table(current, path, KEYS, buckets=buckets, combine=_keep_latest)
 
 
-def holdout_split(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
-    """Current ratings with ``split`` 'train' or 'test', seeded by a hash of the pair.
-
-    The split is a pure function of (user, item, seed), so it does not depend
-    on partitioning or on a re-run after lost executors.
+def holdout_split(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED,
+                  method: str = "hash") -> DataFrame:
+    """Current ratings with ``split`` 'train' or 'test'.
+
+    ``method='hash'`` (default) decides by a seeded hash of the pair: a pure
+    function of (user, item, seed), independent of partitioning and of
+    re-runs after lost executors.  ``method='random'`` uses ``randomSplit``,
+    whose rows depend on the input's partitioning.
     """
+    current = latest_ratings(ratings).select(*KEYS, "rating")
+    if method == "random":
+        train, test = current.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
+        return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     u = F.pmod(F.xxhash64("user_id", "item_id", F.lit(seed)), F.lit(1 << 24)) / float(1 << 24)
-    return (latest_ratings(ratings)
-            .select(*KEYS, "rating", F.when(u < train_fraction, "train").otherwise("test").alias("split")))
+    return current.withColumn("split", F.when(u < train_fraction, "train").otherwise("test"))
 
 
 def als_predict(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,

@@ -84,3 +84,17 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_glob(folder: str, name: str) -> str:
     """A path a file stream can watch for table ``name``: its file or its part files."""
     return table_path(folder, name) + "*"
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Register each table of ``folder`` as a temporary view so it can be queried with ``spark.sql``."""
+    registered = []
+    for name in names or list(SCHEMAS):
+        try:
+            load(spark, folder, name).createOrReplaceTempView(name)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            continue
+        registered.append(name)
+    return registered

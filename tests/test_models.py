@@ -216,3 +216,25 @@ def test_classifier_reports_both_accuracies(spark):
     df = spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet")
     r = shift.covariate_shift_report(df).first()
     assert r.test_rows > 0 and 0 <= r.weighted_accuracy_pct <= 100 and r.unweighted_accuracy_pct >= 50
+
+
+def test_id_inside_the_vector_breaks_the_planted_blobs(spark):
+    assign = items.kmeans_assign(blobs(spark), k=3, include_id=True)
+    groups = {}
+    for r in assign.collect():
+        groups.setdefault(r.cluster, set()).add(r.item_id % 1000)
+    assert any(len(g) > 1 for g in groups.values())
+
+
+def test_random_split_covers_every_pair_once(spark):
+    df = spark.read.parquet(data_dir("sf0.01") + "/ratings.parquet")
+    split = ratings.holdout_split(df, method="random")
+    assert split.count() == ratings.latest_ratings(df).count()
+    assert split.select("user_id", "item_id").distinct().count() == split.count()
+
+
+def test_tables_register_as_sql_views(spark):
+    from tessera.tables import register_views
+    names = register_views(spark, data_dir("sf0.001"))
+    assert "reviews" in names
+    assert spark.sql("SELECT count(*) AS n FROM reviews").first().n > 0
