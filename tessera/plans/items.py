@@ -35,6 +35,12 @@ def valid_item_vectors(item_features: DataFrame, width: int = WIDTH) -> DataFram
     return vector_checks(item_features, width).select("item_id", "n_values", "valid")
 
 
+def vector_report(item_features: DataFrame, width: int = WIDTH) -> DataFrame:
+    """One row: how many vectors are kept for clustering and how many are set aside."""
+    checked = vector_checks(item_features, width)
+    return checked.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("set_aside"))
+
+
 def write_vector_checks(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Valid vectors to one table, the others to a quarantine table."""
     write_table(checked.where("valid").select("item_id", "features"), valid_path)
