@@ -131,3 +131,10 @@ def test_top_pairs_written_as_one_file(spark, tmp_path):
     parts = [p for p in out.iterdir() if p.name.startswith("part-")]
     assert len(parts) == 1
     assert parts[0].read_text().splitlines() == ["1,2\t2", "1,10\t2", "1,3\t1"]
+
+
+def test_results_survive_repartitioning(spark):
+    df = spark.createDataFrame(GRAPH * 3, ADJ_SCHEMA)
+    a = social.mutual_friend_counts(df.repartition(1))
+    b = social.mutual_friend_counts(df.repartition(7, "user_id"))
+    assert rows(a, "user_a", "user_b", "mutual_count") == rows(b, "user_a", "user_b", "mutual_count")
