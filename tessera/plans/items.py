@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.functions.arrays import squared_distance
+from tessera.operators.lineage import materialize
 from tessera.operators.ranking import first_n_per_group
 from tessera.sources.writers import write_table
 
@@ -73,7 +74,9 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
     target = min(k, vectors.select("features").distinct().limit(k).count())
     if target < 2:
         first = vectors.select("features").first()
-        return vectors.select("item_id", F.lit(0).alias("cluster")), [list(map(float, first[0]))] if first else []
+        out = materialize(vectors.select("item_id", F.lit(0).alias("cluster")))
+        vectors.unpersist()
+        return out, [list(map(float, first[0]))] if first else []
     dim = len(vectors.select("features").first()[0])
     model = KMeans(k=target, maxIter=max_iter, seed=seed, featuresCol="v").fit(
         vectors.select(array_to_vector("features").alias("v")))
@@ -94,7 +97,9 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
             previous = None
             continue
         if previous is not None and changed == 0:
-            return assigned.select("item_id", "cluster"), centers
+            out = materialize(assigned.select("item_id", "cluster"))
+            vectors.unpersist()
+            return out, centers
         ids = sorted(means)
         previous = [centers[i] for i in ids]
         centers = [means[i] for i in ids]

@@ -138,3 +138,10 @@ def test_results_survive_repartitioning(spark):
     a = social.mutual_friend_counts(df.repartition(1))
     b = social.mutual_friend_counts(df.repartition(7, "user_id"))
     assert rows(a, "user_a", "user_b", "mutual_count") == rows(b, "user_a", "user_b", "mutual_count")
+
+
+def test_hot_user_listed_by_everyone(spark):
+    # Made-up graph: user 0 is listed by every other user and lists only a few back.
+    graph = [(0, [1, 2, 3])] + [(u, [0, (u * 7) % 50 + 1, (u * 13) % 50 + 1]) for u in range(1, 51)]
+    df = social.mutual_friend_counts(spark.createDataFrame(graph, ADJ_SCHEMA))
+    assert rows(df, "user_a", "user_b", "mutual_count") == brute_force(graph)

@@ -93,3 +93,13 @@ def test_review_counts_stream(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.read_sink(spark, sink).select("business_id", "review_count", "rated_count").collect())
     assert got == [("b1", 3, 2), ("b2", 1, 1)]
     assert jobs.read_sink(spark, sink).where(F.col("business_id") == "b1").count() == 1
+
+
+def test_several_micro_batches_in_one_run(spark, tmp_path):
+    src, sink, chk = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "chk")
+    parts = [post_rows(0, 4), post_rows(4, 4), post_rows(0, 2) + post_rows(8, 2)]
+    for i, rows in enumerate(parts):
+        write_batch(spark, rows, src, f"p{i}")
+    jobs.stream_word_count(spark, f"{src}/*", sink, chk, max_files_per_trigger=1).awaitTermination()
+    batch = P.word_count(spark.createDataFrame([r for p in parts for r in p], tables.SCHEMAS["posts"]))
+    assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
