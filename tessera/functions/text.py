@@ -109,8 +109,9 @@ def sentiment_label(score: Column, policy: str = "corrected") -> Column:
     """Label a 0..4 score.
 
     ``corrected``: null, <= 0 or >= 5 is Not Applicable; < 1.6 NEGATIVE;
-    <= 2 Neutral; otherwise POSITIVE.  ``literal`` applies the original rule
-    order, where every score up to 2 is Neutral, so NEGATIVE never occurs.
+    <= 2 Neutral; otherwise POSITIVE.  ``literal`` tests the rules in their
+    written order (null, <= 2, < 5), where every score up to 2 is Neutral, so
+    NEGATIVE never occurs.
     """
     if policy == "corrected":
         return (F.when(score.isNull() | (score <= 0) | (score >= 5), "Not Applicable")

@@ -110,8 +110,8 @@ def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER
                   include_id: bool = False) -> DataFrame:
     """``(item_id, cluster)`` for every valid item vector.
 
-    ``include_id`` prepends the item id to each vector, as the original
-    clustering input did; by default the id is not a feature.
+    ``include_id`` prepends the item id to each vector, so that ids take part
+    in the distances; by default the id is not a feature.
     """
     valid = vector_checks(item_features).where("valid")
     if include_id:

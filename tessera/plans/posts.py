@@ -27,7 +27,7 @@ def word_count(posts: DataFrame) -> DataFrame:
 
 
 def word_count_with_empty(posts: DataFrame) -> DataFrame:
-    """Token counts under single-space splitting, where empty tokens count too."""
+    """Token counts under single-space splitting per line, where empty tokens count too."""
     return (distinct_posts(posts).where(F.col("text").isNotNull())
             .select(F.explode(T.tokens_keeping_empty("text")).alias("word"))
             .groupBy("word").agg(F.count("*").alias("count")))

@@ -109,7 +109,7 @@ def friend_list_report(friend_lists: DataFrame) -> DataFrame:
     )
 
 
-# Output formats of the reference's result files.
+# Line formats of the result files.
 def pair_count_line():
     return F.concat_ws("\t", F.concat_ws(",", "user_a", "user_b"), F.col("mutual_count").cast("string"))
 
