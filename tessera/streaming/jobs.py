@@ -43,21 +43,25 @@ def read_stream(spark: SparkSession, table: str, path: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _upsert_sink(sink_path: str, keys: Sequence[str]):
+# Hash buckets of a keyed sink table; an upsert rewrites only the buckets it touches.
+SINK_BUCKETS = 16
+
+
+def _upsert_sink(sink_path: str, keys: Sequence[str], buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_table(batch, sink_path, keys)
+            upsert_table(batch, sink_path, keys, buckets=buckets)
         finally:
             batch.unpersist()
     return write
 
 
 def _start_upsert(df: DataFrame, sink_path: str, checkpoint_path: str, keys: Sequence[str],
-                  available_now: bool) -> StreamingQuery:
+                  available_now: bool, buckets: int = SINK_BUCKETS) -> StreamingQuery:
     checkpoint_root(df.sparkSession)
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_upsert_sink(sink_path, keys)))
+              .foreachBatch(_upsert_sink(sink_path, keys, buckets)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -81,21 +85,28 @@ def stream_sentiment(spark: SparkSession, source: str, sink_path: str, checkpoin
     return writer.start()
 
 
-def word_count_stream(posts: DataFrame) -> DataFrame:
+def word_count_stream(posts: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Running token counts, each ``post_id`` counted once.
 
-    Deduplication keeps every seen ``post_id`` in state (no watermark can
-    bound how late a repeated delivery comes); use the RocksDB state store
-    for large streams.
+    By default deduplication keeps every seen ``post_id`` in state, which is
+    exact whatever the delay of a repeated delivery; use the RocksDB state
+    store for large streams.  ``dedupe_horizon`` (e.g. ``'7 days'``) instead
+    bounds the state: copies arriving within that much arrival time of each
+    other are dropped, later ones would count again.
     """
-    return (posts.dropDuplicates(["post_id"]).select(F.explode(T.tokens("text")).alias("word"))
+    if dedupe_horizon:
+        unique = posts.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["post_id"])
+    else:
+        unique = posts.dropDuplicates(["post_id"])
+    return (unique.select(F.explode(T.tokens("text")).alias("word"))
             .groupBy("word").agg(F.count("*").alias("count")))
 
 
 def stream_word_count(spark: SparkSession, source: str, sink_path: str, checkpoint_path: str, *,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    df = word_count_stream(read_stream(spark, "posts", source, max_files_per_trigger))
-    return _start_upsert(df, sink_path, checkpoint_path, ["word"], available_now)
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      dedupe_horizon: str | None = None, buckets: int = SINK_BUCKETS) -> StreamingQuery:
+    df = word_count_stream(read_stream(spark, "posts", source, max_files_per_trigger), dedupe_horizon)
+    return _start_upsert(df, sink_path, checkpoint_path, ["word"], available_now, buckets)
 
 
 def review_counts_stream(reviews: DataFrame) -> DataFrame:
@@ -104,9 +115,10 @@ def review_counts_stream(reviews: DataFrame) -> DataFrame:
 
 
 def stream_review_counts(spark: SparkSession, source: str, sink_path: str, checkpoint_path: str, *,
-                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         buckets: int = SINK_BUCKETS) -> StreamingQuery:
     df = review_counts_stream(read_stream(spark, "reviews", source, max_files_per_trigger))
-    return _start_upsert(df, sink_path, checkpoint_path, ["business_id"], available_now)
+    return _start_upsert(df, sink_path, checkpoint_path, ["business_id"], available_now, buckets)
 
 
 def contact_totals_stream(activity: DataFrame, weights: DataFrame) -> DataFrame:
@@ -118,10 +130,10 @@ def contact_totals_stream(activity: DataFrame, weights: DataFrame) -> DataFrame:
 
 def stream_contact_totals(spark: SparkSession, source: str, weights: DataFrame, sink_path: str,
                           checkpoint_path: str, *, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, buckets: int = SINK_BUCKETS) -> StreamingQuery:
     df = contact_totals_stream(read_stream(spark, "contact_activity", source, max_files_per_trigger),
                                broadcast_if_small(weights))
-    return _start_upsert(df, sink_path, checkpoint_path, ["contact_id"], available_now)
+    return _start_upsert(df, sink_path, checkpoint_path, ["contact_id"], available_now, buckets)
 
 
 def hourly_post_counts_stream(posts: DataFrame, lateness: str = POST_LATENESS) -> DataFrame:

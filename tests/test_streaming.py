@@ -103,3 +103,12 @@ def test_several_micro_batches_in_one_run(spark, tmp_path):
     jobs.stream_word_count(spark, f"{src}/*", sink, chk, max_files_per_trigger=1).awaitTermination()
     batch = P.word_count(spark.createDataFrame([r for p in parts for r in p], tables.SCHEMAS["posts"]))
     assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
+
+
+def test_bounded_dedupe_horizon_drops_close_copies(spark, tmp_path):
+    src, sink, chk = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "chk")
+    first = post_rows(0, 5)
+    write_batch(spark, first + first[:2], src, "a")
+    jobs.stream_word_count(spark, f"{src}/*", sink, chk, dedupe_horizon="1 day").awaitTermination()
+    batch = P.word_count(spark.createDataFrame(first, tables.SCHEMAS["posts"]))
+    assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
