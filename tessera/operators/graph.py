@@ -46,14 +46,11 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def mutual_friend_counts(edges: DataFrame) -> DataFrame:
-    """``(user_a, user_b, mutual_count)`` for every pair with a list at both ends.
+def _probed_pairs(edges: DataFrame) -> DataFrame:
+    """Every pair with a list at both ends, expanded along its smaller-degree endpoint.
 
-    For each pair the member set of the endpoint with the smaller degree is
-    expanded and probed against the other endpoint's edges, so the work is the
-    sum over pairs of the smaller degree.  A hot user listed by many others
-    therefore never has its own large set copied once per pair, and no pair
-    of friends-of-a-user is enumerated.
+    One row per member ``mid`` of the driving endpoint's set; ``hit`` is 1 when
+    the other endpoint lists ``mid`` too, else null.
     """
     degree = edges.groupBy("user_id").agg(F.count("*").alias("deg"))
     deg_a = degree.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
@@ -74,9 +71,31 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     # least one row; a left probe then keeps pairs with no shared friend.
     expanded = probes.join(
         edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("mid")), "src")
-    probed = expanded.join(
+    return expanded.join(
         edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid"), F.lit(1).alias("hit")),
         ["dst", "mid"], "left",
     )
-    return (probed.groupBy("user_a", "user_b")
+
+
+def mutual_friend_lists(edges: DataFrame) -> DataFrame:
+    """``(user_a, user_b, mutual_friends)``: the shared friends of every pair, ascending.
+
+    A list is at most the smaller endpoint's set, so no group outgrows one
+    user's degree.
+    """
+    shared = F.filter(F.collect_list(F.when(F.col("hit").isNotNull(), F.col("mid"))), lambda x: x.isNotNull())
+    return (_probed_pairs(edges).groupBy("user_a", "user_b")
+            .agg(F.array_sort(shared).alias("mutual_friends")))
+
+
+def mutual_friend_counts(edges: DataFrame) -> DataFrame:
+    """``(user_a, user_b, mutual_count)`` for every pair with a list at both ends.
+
+    For each pair the member set of the endpoint with the smaller degree is
+    expanded and probed against the other endpoint's edges, so the work is the
+    sum over pairs of the smaller degree.  A hot user listed by many others
+    therefore never has its own large set copied once per pair, and no pair
+    of friends-of-a-user is enumerated.
+    """
+    return (_probed_pairs(edges).groupBy("user_a", "user_b")
             .agg(F.count("hit").cast("bigint").alias("mutual_count")))

@@ -29,6 +29,11 @@ def mutual_friend_counts(friend_lists: DataFrame) -> DataFrame:
     return graph.mutual_friend_counts(graph.friend_edges(friend_lists))
 
 
+def mutual_friend_lists(friend_lists: DataFrame) -> DataFrame:
+    """``(user_a, user_b, mutual_friends)``: who the two users of each scored friendship share."""
+    return graph.mutual_friend_lists(graph.friend_edges(friend_lists))
+
+
 def top_friend_pairs(friend_lists: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` friendships with most shared friends, ties broken by ids."""
     ranked = top_k(mutual_friend_counts(friend_lists), _pair_order(), k)
@@ -140,6 +145,10 @@ def run_mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     return mutual_friend_counts(tables.load(spark, folder, "friend_lists"))
 
 
+def run_mutual_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return mutual_friend_lists(tables.load(spark, folder, "friend_lists"))
+
+
 def run_top_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return top_friend_pairs(tables.load(spark, folder, "friend_lists"))
 
@@ -194,6 +203,14 @@ pairs AS (
 
 MUTUAL_FRIEND_COUNTS_SQL = "WITH " + _MUTUAL + "\nSELECT user_a, user_b, mutual_count FROM mutual"
 
+MUTUAL_FRIEND_LISTS_SQL = "WITH " + _MUTUAL + """, shared AS (
+  SELECT p.user_a, p.user_b, list_sort(list(x.f)) AS mutual_friends
+  FROM pairs p JOIN edges x ON x.u = p.user_a JOIN edges y ON y.u = p.user_b AND y.f = x.f
+  GROUP BY p.user_a, p.user_b
+)
+SELECT p.user_a, p.user_b, coalesce(s.mutual_friends, []::BIGINT[]) AS mutual_friends
+FROM pairs p LEFT JOIN shared s ON s.user_a = p.user_a AND s.user_b = p.user_b"""
+
 TOP_FRIEND_PAIRS_SQL = "WITH " + _MUTUAL + """
 SELECT CAST(row_number() OVER (ORDER BY mutual_count DESC, user_a, user_b) AS INTEGER) AS rank,
        user_a, user_b, mutual_count

@@ -8,7 +8,7 @@ from tessera.streaming import jobs as streams
 from .conftest import assert_matches_sql, data_dir
 
 CASES = [
-    (social, n) for n in ("mutual_friend_counts", "top_friend_pairs", "top_friend_pairs_profiles",
+    (social, n) for n in ("mutual_friend_counts", "mutual_friend_lists", "top_friend_pairs", "top_friend_pairs_profiles",
                           "top_friend_pairs_profiles_known", "friend_pair_profiles", "friend_sets",
                           "friendship_pairs", "friend_list_report")
 ] + [

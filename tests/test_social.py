@@ -145,3 +145,16 @@ def test_hot_user_listed_by_everyone(spark):
     graph = [(0, [1, 2, 3])] + [(u, [0, (u * 7) % 50 + 1, (u * 13) % 50 + 1]) for u in range(1, 51)]
     df = social.mutual_friend_counts(spark.createDataFrame(graph, ADJ_SCHEMA))
     assert rows(df, "user_a", "user_b", "mutual_count") == brute_force(graph)
+
+
+def test_mutual_friend_lists_match_brute_force(spark):
+    graph = GRAPH + [(3, [9, 12])]
+    got = sorted((r.user_a, r.user_b, r.mutual_friends) for r in social.mutual_friend_lists(
+        spark.createDataFrame(graph, ADJ_SCHEMA)).collect())
+    sets = {}
+    for u, fs in graph:
+        sets.setdefault(u, set()).update(f for f in fs if f != u)
+    sets = {u: s for u, s in sets.items() if s}
+    want = sorted((a, b, sorted(sets[a] & sets[b])) for a, b in
+                  {(min(u, f), max(u, f)) for u, s in sets.items() for f in s if f in sets})
+    assert got == want
