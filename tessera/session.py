@@ -15,9 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# State store that keeps streaming state on local disk instead of the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, AQE on, UI off."""
+                  extra: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
+    """A session with the settings the jobs assume: UTC time, AQE on, UI off.
+
+    ``rocksdb_state`` selects the RocksDB state store, for streams whose
+    state (such as exact deduplication keys) outgrows executor memory.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -29,6 +37,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -90,7 +90,7 @@ def word_count_stream(posts: DataFrame, dedupe_horizon: str | None = None) -> Da
 
     By default deduplication keeps every seen ``post_id`` in state, which is
     exact whatever the delay of a repeated delivery; use the RocksDB state
-    store for large streams.  ``dedupe_horizon`` (e.g. ``'7 days'``) instead
+    store (``build_session(rocksdb_state=True)``) for large streams.  ``dedupe_horizon`` (e.g. ``'7 days'``) instead
     bounds the state: copies arriving within that much arrival time of each
     other are dropped, later ones would count again.
     """

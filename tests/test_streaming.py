@@ -112,3 +112,19 @@ def test_bounded_dedupe_horizon_drops_close_copies(spark, tmp_path):
     jobs.stream_word_count(spark, f"{src}/*", sink, chk, dedupe_horizon="1 day").awaitTermination()
     batch = P.word_count(spark.createDataFrame(first, tables.SCHEMAS["posts"]))
     assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
+
+
+def test_word_count_stream_on_the_rocksdb_state_store(spark, tmp_path):
+    from tessera.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        src, sink, chk = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "chk")
+        rows = post_rows(0, 5, repeat=True)
+        write_batch(spark, rows, src, "a")
+        jobs.stream_word_count(spark, f"{src}/*", sink, chk).awaitTermination()
+        batch = P.word_count(spark.createDataFrame(rows, tables.SCHEMAS["posts"]))
+        assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
+    finally:
+        spark.conf.set(key, previous)
