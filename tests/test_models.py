@@ -145,9 +145,10 @@ def exact_numpy(x, t):
     return gamma, kappa, kmat
 
 
-def test_approximate_affinity_within_two_percent_of_the_largest(spark):
-    df = spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet")
-    ids, x, t = numpy_inputs(spark, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_affinity_within_two_percent_of_the_largest(spark, folder):
+    df = spark.read.parquet(data_dir(folder) + "/labeled_samples.parquet")
+    ids, x, t = numpy_inputs(spark, folder)
     _, kappa, _ = exact_numpy(x, t)
     got = dict((r.row_id, r.kappa) for r in shift.kernel_affinity_approx(df).collect())
     approx = np.array([got[i] for i in ids])
