@@ -186,9 +186,10 @@ def kmm_reference(kappa, kmat, s=1.8, upper=1000.0, iters=20000):
     return beta
 
 
-def test_kmm_weights_meet_bounds_and_the_objective(spark):
-    df = spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet")
-    ids, x, t = numpy_inputs(spark, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_kmm_weights_meet_bounds_and_the_objective(spark, folder):
+    df = spark.read.parquet(data_dir(folder) + "/labeled_samples.parquet")
+    ids, x, t = numpy_inputs(spark, folder)
     _, kappa, kmat = exact_numpy(x, t)
     got = dict((r.row_id, r.weight) for r in shift.kmm_weights(df).collect())
     beta = np.array([got[i] for i in ids])
