@@ -9,8 +9,8 @@ without words, is scored as one empty window.
 The network is trained on a sample of about ``TRAIN_PER_CLASS`` texts of each
 label.  A label tells that some window of the text is toxic, not which: after the
 first passes, only the highest-scoring window of each text is learned from.  A
-quarter of the sample is kept for calibration: there, the score passes 0.5 between
-the two labels, closer to the toxic texts.
+quarter of the sample is kept for calibration: the score passes 0.5 where it errs
+least if ``TOXIC_SHARE`` of all texts are toxic.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ WINDOW, STEP = 32, 24
 HIDDEN, VECTOR = 8, 16
 WORD_SLOTS, GRAM_SLOTS, GRAM = 2 ** 14, 2 ** 14, 4
 PASSES, FIRST_PASSES, BATCH = 12, 1, 256
+TOXIC_SHARE = 0.1
 THRESHOLD = 0.3
 
 # Words whose network inputs a task remembers before it starts afresh.
@@ -133,11 +134,19 @@ class Model:
         return np.maximum.reduceat(logits, np.flatnonzero(np.diff(text, prepend=-1)))
 
     def calibrate(self, texts: list[str | None], labels: np.ndarray) -> None:
-        """Place 0.5 between the high end of clean texts' logits and the low end of toxic ones', closer to these."""
+        """Place 0.5 where the fewest texts are judged wrongly, at the expected share of toxic ones.
+
+        Of all equally good places, the middle of the widest gap between logits is taken.
+        """
         logits = self.logits(texts)
-        low, high = np.quantile(logits[labels > 0], 0.02), np.quantile(logits[labels == 0], 0.98)
-        self.slope = 4 / max(1.0, abs(low - high))
-        self.offset = -self.slope * (0.75 * low + 0.25 * high)
+        order = np.argsort(logits)
+        logits, toxic = logits[order].astype(float), labels[order] > 0
+        missed = np.append(0, np.cumsum(toxic)) / toxic.sum()
+        alarms = 1 - np.append(0, np.cumsum(~toxic)) / (~toxic).sum()
+        wrong = TOXIC_SHARE * missed + (1 - TOXIC_SHARE) * alarms
+        edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
+        gap = np.where(wrong <= wrong.min() + 1e-12, np.diff(edges), -1).argmax()
+        self.slope, self.offset = 2.0, -(edges[gap] + edges[gap + 1])
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         return sigmoid(self.slope * self.logits(texts).astype(float) + self.offset)
