@@ -228,8 +228,12 @@ def tokenize(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
                        decode(F.col("ids"), vocabulary).alias("decoded"))
 
 
+def token_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each row's key, ``n_tokens``, SHA-256 digests of the packed ids and of the decoded text, and the ``ids``."""
+    return tokenize(docs, vocabulary, key, text).select(
+        key, "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "ids")
+
+
 def run_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
-    rows = tokenize(load(spark, folder, "documents"), read_vocabulary())
-    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return token_digests(load(spark, folder, "documents"), read_vocabulary()).drop("ids")
