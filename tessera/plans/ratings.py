@@ -31,17 +31,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def _keep_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    both = existing.unionByName(updates.select(*existing.columns))
-    return (both.groupBy(*KEYS, "_bucket").agg(F.max(F.struct("rated_at", "rating")).alias("m"))
-            .select(*KEYS, "m.rating", "m.rated_at", "_bucket"))
+    return (existing.unionByName(updates).groupBy(*KEYS)
+            .agg(F.max(F.struct("rated_at", "rating")).alias("m"), F.sum("versions").alias("versions"))
+            .select(*KEYS, "m.rating", "m.rated_at", "versions"))
 
 
-def upsert_ratings(ratings: DataFrame, path: str, buckets: int = 16) -> None:
+def upsert_ratings(ratings: DataFrame, path: str) -> None:
     """Merge rating rows into the keyed table at ``path``: new pairs are inserted, a
     later rating replaces an earlier one.  Re-applying rows, in any order,
-    leaves the table unchanged."""
-    current = latest_ratings(ratings).select(*KEYS, "rating", "rated_at")
-    upsert_table(current, path, KEYS, buckets=buckets, combine=_keep_latest)
+    leaves ratings and times unchanged; ``versions`` counts every row applied."""
+    upsert_table(latest_ratings(ratings), path, KEYS, combine=_keep_latest)
 
 
 def holdout_split(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED,

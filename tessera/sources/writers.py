@@ -1,9 +1,9 @@
 """Writers: delimited result lines, Parquet tables and keyed upserts.
 
-A keyed table is a Parquet dataset partitioned by a hash bucket of its key.
-An upsert rewrites only the buckets its rows touch: the merged rows are first
-checkpointed to the shared checkpoint folder, so the rewrite never reads the
-files it replaces, and then written with dynamic partition overwrite.
+A keyed table is a folder of versions, each holding the rows that one upsert
+inserted or changed.  Its current content is, for every key, the row of the latest
+version.  An upsert never touches earlier versions: if it is stopped half-way, the
+others are whole, and writing the same version again replaces what it left.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
-
-BUCKET = "_bucket"
+VERSION = "_version"
 
 
 def write_lines(df: DataFrame, line: Column, path: str, *, single_file: bool = False,
@@ -49,35 +47,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _replace(existing: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = existing.join(updates.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(updates)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions below ``path``."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
+    return sorted(int(n.removeprefix(f"{VERSION}=")) for n in names if n.startswith(f"{VERSION}="))
 
 
-def upsert_table(updates: DataFrame, path: str, keys: Sequence[str], *, buckets: int = 16,
+def upsert_table(updates: DataFrame, path: str, keys: Sequence[str], *, version: int | None = None,
                  combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
     """Insert rows with new keys into the keyed table at ``path``; merge the rest.
 
-    ``combine(existing, updates)`` returns the merged rows of the touched
-    buckets; by default an update replaces the stored row with its key.
+    ``updates`` has one row for each key.  ``combine(existing, updates)``
+    returns the merged rows, from the stored rows of the updated keys; by
+    default an update replaces the stored row.  A caller that may repeat an
+    upsert, such as a stream, gives its own increasing ``version`` numbers.
     """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    staged = updates.withColumn(BUCKET, bucket)
-    if not path_exists(spark, path):
-        staged.write.partitionBy(BUCKET).parquet(path)
-        return
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = (combine or (lambda e, u: _replace(e, u, keys)))(existing, staged)
-    checkpoint_root(spark)
-    merged = merged.select(*staged.columns).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a keyed table written by :func:`upsert_table`."""
-    return spark.read.parquet(path).drop(BUCKET)
+    known = _versions(spark, path)
+    version = (known[-1] + 1 if known else 0) if version is None else version
+    if combine and any(v < version for v in known):
+        existing = read_keyed_table(spark, path, before=version)
+        updates = combine(existing.join(updates.select(*keys), list(keys), "left_semi"), updates)
+    marked = [F.col(c).alias(c, metadata={"key": True}) if c in keys else F.col(c) for c in updates.columns]
+    updates.select(*marked).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+
+
+def read_keyed_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The current rows of a keyed table, or those before a version."""
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(VERSION) < before)
+    keys = [f.name for f in rows.schema if f.metadata.get("key")]
+    values = [c for c in rows.columns if c not in (*keys, VERSION)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("latest"))
+    return latest.select(*keys, "latest.*")

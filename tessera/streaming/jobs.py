@@ -29,7 +29,7 @@ from tessera import tables
 from tessera.functions import text as T
 from tessera.operators.joins import broadcast_if_small
 from tessera.plans.leads import weighted_activity
-from tessera.session import checkpoint_root, fresh_path
+from tessera.session import fresh_path
 from tessera.sources.writers import path_exists, read_keyed_table, upsert_table
 
 # Lateness allowed to posts in the hourly counts.
@@ -43,25 +43,13 @@ def read_stream(spark: SparkSession, table: str, path: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-# Hash buckets of a keyed sink table; an upsert rewrites only the buckets it touches.
-SINK_BUCKETS = 16
-
-
-def _upsert_sink(sink_path: str, keys: Sequence[str], buckets: int):
+def _start_upsert(df: DataFrame, sink_path: str, checkpoint_path: str, keys: Sequence[str],
+                  available_now: bool) -> StreamingQuery:
+    """Upsert every micro-batch under its own number, so a repeated batch replaces itself."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert_table(batch, sink_path, keys, buckets=buckets)
-        finally:
-            batch.unpersist()
-    return write
+        upsert_table(batch, sink_path, keys, version=batch_id)
 
-
-def _start_upsert(df: DataFrame, sink_path: str, checkpoint_path: str, keys: Sequence[str],
-                  available_now: bool, buckets: int = SINK_BUCKETS) -> StreamingQuery:
-    checkpoint_root(df.sparkSession)
-    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_upsert_sink(sink_path, keys, buckets)))
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -104,9 +92,9 @@ def word_count_stream(posts: DataFrame, dedupe_horizon: str | None = None) -> Da
 
 def stream_word_count(spark: SparkSession, source: str, sink_path: str, checkpoint_path: str, *,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      dedupe_horizon: str | None = None, buckets: int = SINK_BUCKETS) -> StreamingQuery:
+                      dedupe_horizon: str | None = None) -> StreamingQuery:
     df = word_count_stream(read_stream(spark, "posts", source, max_files_per_trigger), dedupe_horizon)
-    return _start_upsert(df, sink_path, checkpoint_path, ["word"], available_now, buckets)
+    return _start_upsert(df, sink_path, checkpoint_path, ["word"], available_now)
 
 
 def review_counts_stream(reviews: DataFrame) -> DataFrame:
@@ -115,10 +103,9 @@ def review_counts_stream(reviews: DataFrame) -> DataFrame:
 
 
 def stream_review_counts(spark: SparkSession, source: str, sink_path: str, checkpoint_path: str, *,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         buckets: int = SINK_BUCKETS) -> StreamingQuery:
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     df = review_counts_stream(read_stream(spark, "reviews", source, max_files_per_trigger))
-    return _start_upsert(df, sink_path, checkpoint_path, ["business_id"], available_now, buckets)
+    return _start_upsert(df, sink_path, checkpoint_path, ["business_id"], available_now)
 
 
 def contact_totals_stream(activity: DataFrame, weights: DataFrame) -> DataFrame:
@@ -130,10 +117,10 @@ def contact_totals_stream(activity: DataFrame, weights: DataFrame) -> DataFrame:
 
 def stream_contact_totals(spark: SparkSession, source: str, weights: DataFrame, sink_path: str,
                           checkpoint_path: str, *, available_now: bool = True,
-                          max_files_per_trigger: int | None = None, buckets: int = SINK_BUCKETS) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     df = contact_totals_stream(read_stream(spark, "contact_activity", source, max_files_per_trigger),
                                broadcast_if_small(weights))
-    return _start_upsert(df, sink_path, checkpoint_path, ["contact_id"], available_now, buckets)
+    return _start_upsert(df, sink_path, checkpoint_path, ["contact_id"], available_now)
 
 
 def hourly_post_counts_stream(posts: DataFrame, lateness: str = POST_LATENESS) -> DataFrame:

@@ -69,6 +69,26 @@ def test_rating_and_matrix_lines(spark, tmp_path):
 
 def test_keyed_upsert_inserts_and_replaces(spark, tmp_path):
     path = str(tmp_path / "k")
-    upsert_table(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"], buckets=4)
-    upsert_table(spark.createDataFrame([("b", 5), ("c", 3)], "k string, v int"), path, ["k"], buckets=4)
+    upsert_table(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"])
+    upsert_table(spark.createDataFrame([("b", 5), ("c", 3)], "k string, v int"), path, ["k"])
     assert sorted(tuple(r) for r in read_keyed_table(spark, path).collect()) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_an_upsert_stopped_half_way_loses_no_key(spark, tmp_path):
+    path = str(tmp_path / "k")
+    schema = "k string, v int"
+    upsert_table(spark.createDataFrame([("a", 1), (None, 2)], schema), path, ["k"], version=0)
+    # What a write that was stopped leaves behind: a version's folder without its rows.
+    (tmp_path / "k" / "_version=1" / "_temporary").mkdir(parents=True)
+    assert sorted(map(tuple, read_keyed_table(spark, path).collect()), key=str) == [("a", 1), (None, 2)]
+    for _ in range(2):
+        upsert_table(spark.createDataFrame([("a", 5), ("c", 3)], schema), path, ["k"], version=1)
+    assert sorted(map(tuple, read_keyed_table(spark, path).collect()), key=str) == [("a", 5), ("c", 3), (None, 2)]
+
+
+def test_an_empty_first_upsert_can_be_read_and_followed(spark, tmp_path):
+    path = str(tmp_path / "k")
+    upsert_table(spark.createDataFrame([], "k string, v int"), path, ["k"])
+    assert read_keyed_table(spark, path).count() == 0
+    upsert_table(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"])
+    assert [tuple(r) for r in read_keyed_table(spark, path).collect()] == [("a", 1)]

@@ -38,6 +38,14 @@ def test_word_count_stream_resumes_and_deduplicates(spark, tmp_path):
     assert_same_rows(rows_of_spark(jobs.read_sink(spark, sink).select("word", "count")), rows_of_spark(batch))
 
 
+def test_word_count_stream_starts_with_blank_posts(spark, tmp_path):
+    src, sink, chk = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "chk")
+    for name, text in (("a", "  \n"), ("b", "one word")):
+        write_batch(spark, [(ord(name), 1, T0, T0, text)], src, name)
+        jobs.stream_word_count(spark, f"{src}/*", sink, chk).awaitTermination()
+        assert jobs.read_sink(spark, sink).count() == len(text.split())
+
+
 def test_sentiment_stream_appends_each_delivery_once(spark, tmp_path):
     src, sink, chk = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "chk")
     first, second = post_rows(0, 4, repeat=True), post_rows(4, 3)
