@@ -23,6 +23,17 @@ def friend_edges(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def friend_copies(adjacency: DataFrame) -> DataFrame:
+    """Edges as :func:`friend_edges` gives, with the ``copies`` of the friend in the user's list.
+
+    Repeated lines of a user hold the same list and count once.
+    """
+    lists = adjacency.groupBy("user_id").agg(F.max("friends").alias("friends"))
+    return (lists.select("user_id", F.explode("friends").alias("friend_id"))
+            .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")))
+            .groupBy("user_id", "friend_id").agg(F.count("*").alias("copies")))
+
+
 def friend_sets(adjacency: DataFrame) -> DataFrame:
     """One row per user with a non-empty set: ``(user_id, friends sorted, friend_count)``.
 
@@ -49,9 +60,12 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
 def _probed_pairs(edges: DataFrame) -> DataFrame:
     """Every pair with a list at both ends, expanded along its smaller-degree endpoint.
 
-    One row per member ``mid`` of the driving endpoint's set; ``hit`` is 1 when
-    the other endpoint lists ``mid`` too, else null.
+    One row per member ``mid`` of the driving endpoint's set, with its
+    ``copies`` there; ``hit`` are its copies in the other endpoint's list, null
+    if it isn't listed.  Edges without ``copies`` list every friend once.
     """
+    if "copies" not in edges.columns:
+        edges = edges.withColumn("copies", F.lit(1))
     degree = edges.groupBy("user_id").agg(F.count("*").alias("deg"))
     deg_a = degree.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
     deg_b = degree.select(F.col("user_id").alias("user_b"), F.col("deg").alias("deg_b"))
@@ -70,9 +84,9 @@ def _probed_pairs(edges: DataFrame) -> DataFrame:
     # The driving endpoint has a non-empty set, so every pair expands to at
     # least one row; a left probe then keeps pairs with no shared friend.
     expanded = probes.join(
-        edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("mid")), "src")
+        edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("mid"), "copies"), "src")
     return expanded.join(
-        edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid"), F.lit(1).alias("hit")),
+        edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid"), F.col("copies").alias("hit")),
         ["dst", "mid"], "left",
     )
 
@@ -99,3 +113,9 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     """
     return (_probed_pairs(edges).groupBy("user_a", "user_b")
             .agg(F.count("hit").cast("bigint").alias("mutual_count")))
+
+
+def mutual_friend_counts_multiset(edges: DataFrame) -> DataFrame:
+    """As :func:`mutual_friend_counts`, but an id in both lists counts as often as both repeat it."""
+    shared = F.sum(F.least("copies", F.coalesce("hit", F.lit(0))))
+    return _probed_pairs(edges).groupBy("user_a", "user_b").agg(shared.cast("bigint").alias("mutual_count"))

@@ -60,15 +60,16 @@ def _means(assigned: DataFrame, dim: int) -> dict[int, list[float]]:
     return {r["cluster"]: [r[f"s{i}"] / r["n"] for i in range(dim)] for r in rows}
 
 
-def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
-                  max_refine: int = 500) -> tuple[DataFrame, list[list[float]]]:
+def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
+                  seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
     """Fit k-means and refine it to a stable partition.
 
     ``pyspark.ml`` fits the model; Lloyd steps then continue until no item
     changes cluster, so each item's own centre (the mean of its members) is
-    its nearest.  A cluster left empty is re-seeded with the item farthest
-    from its centre, so ``min(k, distinct vectors)`` clusters are non-empty.
-    Only the ``k`` centres reach the driver.
+    its nearest.  Fit and steps share ``max_iter`` iterations; if these run
+    out, the last partition is returned.  A cluster left empty is re-seeded
+    with the item farthest from its centre, so ``min(k, distinct vectors)``
+    clusters are non-empty.  Only the ``k`` centres reach the driver.
     """
     vectors = vectors.select("item_id", "features").persist()
     target = min(k, vectors.select("features").distinct().limit(k).count())
@@ -78,16 +79,18 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
         vectors.unpersist()
         return out, [list(map(float, first[0]))] if first else []
     dim = len(vectors.select("features").first()[0])
-    model = KMeans(k=target, maxIter=max_iter, seed=seed, featuresCol="v").fit(
+    model = KMeans(k=target, maxIter=max(1, max_iter // 2), seed=seed, featuresCol="v").fit(
         vectors.select(array_to_vector("features").alias("v")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     previous = None
-    for _ in range(max_refine):
+    left = max(1, max_iter - model.summary.numIter)
+    while True:
+        left -= 1
         assigned = vectors.withColumn("cluster", _nearest(F.col("features"), centers))
         changed = 0 if previous is None else assigned.where(
             F.col("cluster") != _nearest(F.col("features"), previous)).count()
         means = _means(assigned, dim)
-        if len(means) < target:
+        if len(means) < target and left:
             far = (assigned.withColumn("d", squared_distance(
                 F.col("features"), F.element_at(F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers]),
                                                 F.col("cluster") + 1)))
@@ -96,14 +99,13 @@ def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed
             centers = [means[i] for i in ids] + [list(map(float, far))]
             previous = None
             continue
-        if previous is not None and changed == 0:
+        if previous is not None and changed == 0 or not left:
             out = materialize(assigned.select("item_id", "cluster"))
             vectors.unpersist()
             return out, centers
         ids = sorted(means)
         previous = [centers[i] for i in ids]
         centers = [means[i] for i in ids]
-    raise RuntimeError("k-means refinement did not settle")
 
 
 def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
@@ -121,13 +123,32 @@ def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER
 
 
 def cluster_report(item_features: DataFrame, movies: DataFrame, k: int = K, per_cluster: int = 5,
-                   seed: int = SEED) -> DataFrame:
+                   seed: int = SEED, include_id: bool = False) -> DataFrame:
     """Up to ``per_cluster`` titled items of each cluster: the lowest ids among those with a movie row."""
-    titled = kmeans_assign(item_features, k, seed=seed).join(movies.select("item_id", "title", "genres"), "item_id")
+    titled = kmeans_assign(item_features, k, seed=seed, include_id=include_id).join(movies.select("item_id", "title", "genres"), "item_id")
     return (first_n_per_group(titled, ["cluster"], [F.col("item_id")], per_cluster)
             .select("cluster", "item_id", "title", "genres"))
 
 
+def cluster_report_with_ids(item_features: DataFrame, movies: DataFrame, k: int = K, per_cluster: int = 5,
+                            seed: int = SEED) -> DataFrame:
+    """One row for each cluster of vectors that begin with the item id: its centre, size and first titled members."""
+    valid = vector_checks(item_features).where(F.col("valid") & F.forall("features", lambda x: F.abs(x) < float("inf")))
+    vectors = valid.withColumn("features", F.concat(F.array(F.col("item_id").cast("double")), "features"))
+    assigned, centers = stable_kmeans(vectors, k, seed=seed)
+    titled = assigned.join(movies.select("item_id", "title", "genres"), "item_id")
+    members = (first_n_per_group(titled, ["cluster"], [F.col("item_id")], per_cluster).groupBy("cluster")
+               .agg(F.array_sort(F.collect_list(F.struct("item_id", "title", "genres"))).alias("members")))
+    centre = F.get(F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers]), F.col("cluster"))
+    return (assigned.groupBy("cluster").agg(F.count("*").alias("size")).join(members, "cluster", "left")
+            .select("cluster", centre.alias("centre"), "size",
+                    F.coalesce("members", F.array().cast(members.schema["members"].dataType)).alias("members")))
+
+
+def run_cluster_report_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_report_with_ids(tables.load(spark, folder, "item_features"), tables.load(spark, folder, "movies"))
+
+
 def run_valid_item_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return valid_item_vectors(tables.load(spark, folder, "item_features"))
 

@@ -24,7 +24,7 @@ from tessera.functions.scoring import (
     round_half_even_ratio,
 )
 from tessera.operators.joins import broadcast_if_small
-from tessera.sources.writers import write_lines
+from tessera.sources.writers import saved, write_lines
 
 
 def weighted_activity(activity: DataFrame, weights: DataFrame) -> DataFrame:
@@ -112,8 +112,9 @@ def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.load(spark, folder, "contact_activity"), tables.load(spark, folder, "event_weights")
 
 
-def run_lead_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return lead_scores(*_load(spark, folder))
+def run_lead_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = lead_scores(*_load(spark, folder))
+    return saved(result, write_lead_scores, out)
 
 
 def run_contact_weighted_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera import tables
 from tessera.functions import text as T
 from tessera.operators.ranking import top_k
-from tessera.sources.writers import write_lines, write_table
+from tessera.sources.writers import saved, write_lines, write_table
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -33,6 +33,19 @@ def word_count_with_empty(posts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("count")))
 
 
+def text_word_count(lines: DataFrame) -> DataFrame:
+    """Case-sensitive token counts of a text file's lines (column ``line``).
+
+    Trailing spaces go; what is left is cut at every single space, so doubled
+    and leading spaces give empty tokens, and so does an empty line.  A line of
+    spaces alone gives none.  A line break inside a value starts a new line.
+    """
+    line = F.explode(F.split(F.regexp_replace("line", r"\r$", ""), r"\r\n|\r|\n", -1)).alias("line")
+    rest = F.rtrim(F.col("line"))
+    tokens = F.when((F.col("line") == "") | (rest != ""), F.split(rest, " ", -1)).otherwise(F.array().cast("array<string>"))
+    return lines.select(line).select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("count"))
+
+
 def top_words(posts: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(word_count(posts), [F.col("count").desc(), F.col("word").asc()], k)
     return ranked.select("rank", "word", "count")
@@ -120,8 +133,13 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load(spark, folder, "posts")
 
 
-def run_word_count(spark, folder):
-    return word_count(_posts(spark, folder))
+def run_text_word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return saved(text_word_count(tables.load(spark, folder, "text_lines")), write_word_count, out)
+
+
+def run_word_count(spark, folder, out: str | None = None):
+    result = word_count(_posts(spark, folder))
+    return saved(result, write_word_count, out)
 
 
 def run_word_count_with_empty(spark, folder):
@@ -144,8 +162,9 @@ def run_longest_sentence_class(spark, folder):
     return longest_sentence_class(_posts(spark, folder))
 
 
-def run_document_sentiment(spark, folder):
-    return document_sentiment(_posts(spark, folder))
+def run_document_sentiment(spark, folder, out: str | None = None):
+    result = document_sentiment(_posts(spark, folder))
+    return saved(result, write_document_sentiment, out)
 
 
 def run_document_sentiment_literal(spark, folder):

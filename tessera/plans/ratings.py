@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import tables
-from tessera.session import checkpoint_root
+from tessera.operators.lineage import materialize
 from tessera.sources.writers import upsert_table
 
 KEYS = ["user_id", "item_id"]
@@ -65,12 +65,12 @@ def holdout_split(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, se
 def als_predict(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,
                 seed: int = ALS_SEED) -> DataFrame:
     """Fit explicit ALS on the training pairs; predict the test pairs (cold-start rows dropped)."""
-    split = holdout_split(ratings)
+    split = materialize(holdout_split(ratings))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    checkpoint_root(ratings.sparkSession)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=False)
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, numUserBlocks=blocks, numItemBlocks=blocks,
+              userCol="user_id", itemCol="item_id", ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=False)
     model = als.fit(train)
     return model.transform(test).select(*KEYS, "rating", F.col("prediction").cast("double"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera import tables
 from tessera.operators import graph
 from tessera.operators.ranking import top_k
-from tessera.sources.writers import write_lines, write_table
+from tessera.sources.writers import saved, write_lines, write_table
 
 PROFILE_FIELDS = ("first_name", "last_name", "address")
 
@@ -29,6 +29,11 @@ def mutual_friend_counts(friend_lists: DataFrame) -> DataFrame:
     return graph.mutual_friend_counts(graph.friend_edges(friend_lists))
 
 
+def mutual_friend_counts_multiset(friend_lists: DataFrame) -> DataFrame:
+    """Mutual counts for lists merged from several sources, where repeated ids count by their smaller number of copies."""
+    return graph.mutual_friend_counts_multiset(graph.friend_copies(friend_lists))
+
+
 def mutual_friend_lists(friend_lists: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_friends)``: who the two users of each scored friendship share."""
     return graph.mutual_friend_lists(graph.friend_edges(friend_lists))
@@ -141,21 +146,29 @@ def write_friend_sets(sets: DataFrame, path: str) -> None:
 
 
 # Runners over a folder of tables.
-def run_mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return mutual_friend_counts(tables.load(spark, folder, "friend_lists"))
+def run_mutual_friend_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = mutual_friend_counts(tables.load(spark, folder, "friend_lists"))
+    return saved(result, write_mutual_friend_counts, out)
+
+
+def run_mutual_friend_counts_multiset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    counts = mutual_friend_counts_multiset(tables.load(spark, folder, "merged_friend_lists"))
+    return saved(counts, write_mutual_friend_counts, out)
 
 
 def run_mutual_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
     return mutual_friend_lists(tables.load(spark, folder, "friend_lists"))
 
 
-def run_top_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return top_friend_pairs(tables.load(spark, folder, "friend_lists"))
+def run_top_friend_pairs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = top_friend_pairs(tables.load(spark, folder, "friend_lists"))
+    return saved(result, write_top_friend_pairs, out)
 
 
-def run_top_friend_pairs_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return top_friend_pairs_profiles(tables.load(spark, folder, "friend_lists"),
-                                     tables.load(spark, folder, "user_profiles"))
+def run_top_friend_pairs_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = top_friend_pairs_profiles(tables.load(spark, folder, "friend_lists"),
+                                       tables.load(spark, folder, "user_profiles"))
+    return saved(result, write_top_friend_pairs_profiles, out)
 
 
 def run_top_friend_pairs_profiles_known(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +181,9 @@ def run_friend_pair_profiles(spark: SparkSession, folder: str) -> DataFrame:
                                 tables.load(spark, folder, "user_profiles"))
 
 
-def run_friend_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return friend_sets(tables.load(spark, folder, "friend_lists"))
+def run_friend_sets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = friend_sets(tables.load(spark, folder, "friend_lists"))
+    return saved(result, write_friend_sets, out)
 
 
 def run_friendship_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,13 @@ def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
     writer.parquet(path)
 
 
+def saved(result: DataFrame, write: Callable[[DataFrame, str], None], path: str | None) -> DataFrame:
+    """A job's result, also written by ``write`` where a path is given."""
+    if path:
+        write(result, path)
+    return result
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -15,6 +15,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("user_id", T.LongType()),
         T.StructField("friends", T.ArrayType(T.LongType())),
     ]),
+    "merged_friend_lists": T.StructType([
+        T.StructField("user_id", T.LongType()),
+        T.StructField("friends", T.ArrayType(T.LongType())),
+    ]),
+    "text_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "user_profiles": T.StructType([
         T.StructField(name, T.LongType() if name == "user_id" else T.StringType())
         for name in ("user_id", "first_name", "last_name", "address", "city", "state", "zipcode",

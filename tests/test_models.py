@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kernels
 from tessera.plans import items, ratings, shift
+from tessera.sources import read_keyed_table
 
 from .conftest import data_dir
 
@@ -87,8 +88,8 @@ def test_latest_rating_wins_and_upsert_is_idempotent(spark, tmp_path):
     ratings.upsert_ratings(df, path)
     ratings.upsert_ratings(df.where("rated_at < '2024-01-02'"), path)
     ratings.upsert_ratings(spark.createDataFrame([(3, 2, 1.0, t(5))], df.schema), path)
-    table = sorted((r.user_id, r.item_id, r.rating) for r in spark.read.parquet(path).collect())
-    assert table == [(1, 1, 4.0), (2, 1, 5.0), (3, 2, 1.0)]
+    table = sorted((r.user_id, r.item_id, r.rating, r.versions) for r in read_keyed_table(spark, path).collect())
+    assert table == [(1, 1, 4.0, 6), (2, 1, 5.0, 2), (3, 2, 1.0, 1)]
 
 
 def test_holdout_split_is_seeded_and_near_sixty_forty(spark):
@@ -158,7 +159,7 @@ def test_approximate_affinity_within_two_percent_of_the_largest(spark, folder):
 def test_approximate_width_by_paired_rounds(spark):
     train, _, dim = shift.split_rows(spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet"))
     n = train.count()
-    width = shift.approx_median_pair_distance(train, n, dim, exact_limit=0)
+    width = shift.approx_median_pair_distance(train, n)
     _, x, _ = numpy_inputs(spark, "sf0.01")
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))[np.triu_indices(n, 1)]
     assert (d <= width).mean() >= 0.49 and (d >= width).mean() >= 0.49
@@ -202,6 +203,45 @@ def test_kmm_weights_meet_bounds_and_the_objective(spark, folder):
     assert objective(beta) <= best + 0.01 * abs(best)
 
 
+def test_median_of_tied_distances(spark):
+    rows = [(i, "train", [float(i % 2)], "a") for i in range(1296)]
+    # 648² of the 1296·1295/2 distances are 1, just over half.
+    assert shift.kernel_width(samples(spark, rows)).first().width == 1.0
+    # Among these four rows, three distances are 0 and three are 1.
+    assert shift.kernel_width(samples(spark, [(i, "train", [float(i == 3)], "a") for i in range(4)])).first().width == 0.5
+
+
+def test_equal_training_rows_share_affinity_and_weight(spark):
+    df = samples(spark, [(i, "train", [1.0, 2.0], "a") for i in range(9)] + [(20 + i, "test", [float(i), 2.0], "a") for i in range(4)])
+    assert {r.kappa for r in shift.kernel_affinity_approx(df).collect()} == {9.0}
+    assert {round(r.weight, 12) for r in shift.kmm_weights(df).collect()} == {round(1 / 1.8, 12)}
+
+
+@pytest.mark.parametrize("scale", [0.3, 0.1])
+def test_kmm_objective_with_wider_kernels(spark, scale):
+    df = spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet")
+    df = df.withColumn("features", F.transform("features", lambda x: x * scale))
+    train, test, _ = shift.split_rows(df)
+    rows = sorted((r.row_id, r.features) for r in train.collect())
+    x, t = np.array([f for _, f in rows]), np.array([r.features for r in test.collect()])
+    _, kappa, kmat = exact_numpy(x, t)
+    got = {r.row_id: r.weight for r in shift.kmm_weights(df).collect()}
+    beta = np.array([got[i] for i, _ in rows])
+    objective = lambda b: 0.5 * b @ (1.8 * kmat) @ b - kappa @ b
+    best = objective(kmm_reference(kappa, kmat, iters=20000))
+    assert objective(beta) <= best + 0.01 * abs(best)
+
+
+def test_row_weights_change_predictions(spark):
+    """One class wins a disputed place by its number of rows, the other by the weight of its rows."""
+    rows = [(i, "train", [1.0], "many" if i % 4 else "few") for i in range(40)] + [(50 + i, "train", [-20.0], "few") for i in range(5)]
+    df = samples(spark, [*rows, (90, "test", [1.0], "many")])
+    weights = spark.createDataFrame([(i, 1.0 if c == "many" else 20.0) for i, _, _, c in rows], "row_id bigint, weight double")
+    labels = {r.class_name: r.label for r in shift.encode_labels(df).collect()}
+    assert shift.classify(df, None, gamma=0.1).first().prediction == labels["many"]
+    assert shift.classify(df, weights, gamma=0.1).first().prediction == labels["few"]
+
+
 def test_block_grid_sums_equal_direct_sums(spark):
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=(37, 3)), rng.normal(size=(23, 3))
@@ -228,6 +268,14 @@ def test_id_inside_the_vector_breaks_the_planted_blobs(spark):
     assert any(len(g) > 1 for g in groups.values())
 
 
+def test_cluster_report_with_ids(spark):
+    movies = spark.createDataFrame([(i * 1000, f"t{i}", "g") for i in range(8)], "item_id bigint, title string, genres string")
+    rows = items.cluster_report_with_ids(blobs(spark), movies, k=3).collect()
+    assert sum(r.size for r in rows) == 24 and len(rows) == 3
+    assert all(len(r.centre) == 25 for r in rows)
+    assert sorted(m.item_id for r in rows for m in r.members) == [i * 1000 for i in range(8)]
+
+
 def test_random_split_covers_every_pair_once(spark):
     df = spark.read.parquet(data_dir("sf0.01") + "/ratings.parquet")
     split = ratings.holdout_split(df, method="random")

@@ -158,3 +158,10 @@ def test_mutual_friend_lists_match_brute_force(spark):
     want = sorted((a, b, sorted(sets[a] & sets[b])) for a, b in
                   {(min(u, f), max(u, f)) for u, s in sets.items() for f in s if f in sets})
     assert got == want
+
+
+def test_multiset_counts_take_the_smaller_number_of_copies(spark):
+    rows = [(1, [7, 7, 7, 8, 2, None, 1]), (2, [7, 7, 9]), (2, [7, 7, 9]), (7, []), (9, [2])]
+    df = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
+    got = {(r.user_a, r.user_b): r.mutual_count for r in social.mutual_friend_counts_multiset(df).collect()}
+    assert got == {(1, 2): 2, (2, 9): 0}

@@ -88,3 +88,10 @@ def test_user_sentiment_pools_all_sentences(spark):
 def test_label_counts_have_all_four_labels(spark):
     got = {r.label: r.posts for r in P.sentiment_label_counts(posts(spark, ["good good", "x"])).collect()}
     assert got == {"POSITIVE": 1, "Neutral": 1, "NEGATIVE": 0, "Not Applicable": 0}
+
+
+def test_word_count_of_a_text_file(spark):
+    lines = ["a  b ", "", "   ", " a", "x\ty\r", "one\r\ntwo\n", "\r", None]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.word: r["count"] for r in P.text_word_count(df).collect()}
+    assert got == {"a": 2, "b": 1, "x\ty": 1, "one": 1, "two": 1, "": 5}
