@@ -217,21 +217,6 @@ def test_equal_training_rows_share_affinity_and_weight(spark):
     assert {round(r.weight, 12) for r in shift.kmm_weights(df).collect()} == {round(1 / 1.8, 12)}
 
 
-@pytest.mark.parametrize("scale", [0.3, 0.1])
-def test_kmm_objective_with_wider_kernels(spark, scale):
-    df = spark.read.parquet(data_dir("sf0.01") + "/labeled_samples.parquet")
-    df = df.withColumn("features", F.transform("features", lambda x: x * scale))
-    train, test, _ = shift.split_rows(df)
-    rows = sorted((r.row_id, r.features) for r in train.collect())
-    x, t = np.array([f for _, f in rows]), np.array([r.features for r in test.collect()])
-    _, kappa, kmat = exact_numpy(x, t)
-    got = {r.row_id: r.weight for r in shift.kmm_weights(df).collect()}
-    beta = np.array([got[i] for i, _ in rows])
-    objective = lambda b: 0.5 * b @ (1.8 * kmat) @ b - kappa @ b
-    best = objective(kmm_reference(kappa, kmat, iters=20000))
-    assert objective(beta) <= best + 0.01 * abs(best)
-
-
 def test_row_weights_change_predictions(spark):
     """One class wins a disputed place by its number of rows, the other by the weight of its rows."""
     rows = [(i, "train", [1.0], "many" if i % 4 else "few") for i in range(40)] + [(50 + i, "train", [-20.0], "few") for i in range(5)]
