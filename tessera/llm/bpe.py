@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.tables import load
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 # Entries that each of a task's caches holds before it starts afresh.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 250_000
 
 WORD_END = "\n"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -222,7 +222,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
 def tokenize(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key with its packed ``ids``, ``n_tokens`` and ``decoded`` text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(key), encode(F.col(text), vocabulary).alias("ids"))
     return rows.select(key, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        decode(F.col("ids"), vocabulary).alias("decoded"))

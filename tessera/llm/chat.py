@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 CALLS = "array<struct<id: string, name: string, arguments: string, needs: array<string>>>"
 CHECKED = T.ArrayType(T.StructType([
@@ -108,7 +108,7 @@ def text_json(text: str) -> Column:
 
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One ``line`` of JSON for each message and call, with ``conv_id``, ``turn``, ``place`` in the turn, and ``errors``."""
-    ship_package(messages.sparkSession)
+    prepare_workers(messages.sparkSession)
 
     @F.arrow_udf(CHECKED)
     def checked(calls: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.fm_index import FmIndex
 from tessera.llm.tables import load
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 WINDOW_WORDS = 10
 # Words of text that make up one indexed shard.
@@ -146,7 +146,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     A large benchmark is searched for in blocks, one pass over the documents
     each, so that what a task holds does not follow its size.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),

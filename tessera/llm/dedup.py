@@ -32,9 +32,10 @@ from pyspark.sql import types as T
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import shingle_sets, signature
 from tessera.llm.tables import load
+from tessera.llm.workers import prepare_workers
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.lineage import materialize
-from tessera.session import fresh_path, ship_package
+from tessera.session import fresh_path
 
 SIGNATURE = 128
 TREES = 32
@@ -118,7 +119,7 @@ def centre_candidates(nodes: DataFrame, links: DataFrame, components: DataFrame)
     region = F.xxhash64(F.substring("key", 1, 2 + 2 * MIN_DEPTH))
     members = forest(nodes).select("node", region.alias("region"))
     degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).count()
-    centres = (members.join(degrees, "node").groupBy("region").agg(F.max(F.struct("count", F.col("node").alias("centre"))).alias("best"))
+    centres = (members.join(broadcast_if_small(degrees), "node").groupBy("region").agg(F.max(F.struct("count", F.col("node").alias("centre"))).alias("best"))
                .select("region", "best.centre"))
     pairs = members.join(centres, "region").where("node != centre").select("node", "centre").distinct()
     own, other = components.toDF("node", "own"), components.toDF("centre", "other")
@@ -143,7 +144,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable) and ``kept`` (it is that key)."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     path = fresh_path(spark, "text-profiles")
     docs.select("node", profile("text").alias("p")).select("node", "p.*").write.parquet(path)

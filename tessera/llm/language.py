@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.tables import crc_mod, labelled_sample, load
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 TRAIN_PER_LANGUAGE = 500
 UNKNOWN = "und"
 DIMENSIONS = 2048
 # Letter vectors: one for the space between words, one for each of a-z, the rest shared by all other letters.
 LETTERS = 64
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 
 
 @cache
@@ -110,7 +110,7 @@ class Profiles:
 
 def identify_languages(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's ``key``, ``lang_pred`` and ``score``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col(key), identifier(profiles)(F.col(text)).alias("found")).select(key, "found.*")
 
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.tables import load
+from tessera.llm.workers import prepare_workers
 from tessera.operators.lineage import materialize
-from tessera.session import ship_package
 
 PROJECTIONS = 8
 # How surely the stopping test finds any one nearer vector.
@@ -182,7 +182,7 @@ def usable(vector: Column) -> Column:
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
                        certainty: float = CERTAINTY) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest other rows of each row marked as a query."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.count_if("asks").alias("queries"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.tables import crc_mod, labelled_sample, load
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 TRAIN_PER_CLASS = 2600
 DICTIONARY_BYTES, EXCERPT_BYTES, BLOCK_BYTES, LEVEL = 2 ** 19, 400, 2000, 6
@@ -117,7 +117,7 @@ def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
 def score_texts(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's ``key`` and ``score``: how likely its text is good, from 0 to 1."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(T.DoubleType())
     def quality(texts: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.recurrent import Adam, Network, sigmoid
 from tessera.llm.tables import crc_mod, labelled_sample, load
-from tessera.session import ship_package
+from tessera.llm.workers import prepare_workers
 
 TRAIN_PER_CLASS = 1000
 WINDOW, STEP = 32, 24
@@ -37,9 +37,9 @@ TOXIC_SHARE = 0.1
 THRESHOLD = 0.3
 
 # Words whose network inputs a task remembers before it starts afresh.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 50_000
 # Characters scored at a time, so that long texts stay small in memory.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 
 EDGES = re.compile(r"^\W+|\W+$")
 
@@ -239,7 +239,7 @@ def fit(texts: list[str | None], labels: np.ndarray, seed: int) -> Model:
 
 def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's ``key`` and ``score``, from 0 to 1."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col(key), scorer(model)(F.col(text)).alias("score"))
 
 
