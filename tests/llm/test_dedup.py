@@ -17,14 +17,13 @@ def brute_force(docs):
     """Components by comparing all pairs of shingle sets."""
     sets = {k: shingles(t) for k, t in docs}
     component = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in sets if (same := len(sets[a] & sets[b])) and 100 * same >= 80 * len(sets[a] | sets[b])]
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                same = len(sets[a] & sets[b])
-                if same and 100 * same >= 80 * len(sets[a] | sets[b]) and component[a] < component[b]:
-                    component[b], changed = component[a], True
+        for a, b in links:
+            if component[a] < component[b]:
+                component[b], changed = component[a], True
     return {k: (len(sets[k]), component[k], component[k] == k) for k in sets}
 
 
@@ -51,6 +50,20 @@ def test_equals_brute_force(spark):
     assert len(found) == len(docs)
 
 
+def test_large_group_without_its_original(spark):
+    """Made-up copies of a text that is not there itself, each with other words replaced."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    docs = []
+    for i in range(400):
+        copy = list(base)
+        for place in rng.sample(range(200), 4):
+            copy[place] = f"x{rng.randrange(10 ** 6)}"
+        docs.append((i, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(docs)
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     rows = [(7, "a b c d e"), (7, "a b c d e"), (None, "a b c d e"), (9, "a b c d e"), (None, None), (3, long), (4, long + " x")]
