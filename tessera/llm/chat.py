@@ -7,15 +7,19 @@ in ``call_id``.
 
 Every message and every call becomes one line.  Calls of a message are ordered so
 that each follows those that it needs; among equals, the written order holds.  Calls
-and answers meet in a hash join on conversation and id, so not even a conversation
-with most of all messages has to fit one task.
+and answers are dealt out by conversation and id, so not even a conversation with
+most of all messages has to fit one task.
+
+An answer belongs to the latest call with its id in the same or an earlier turn, so an
+id can be used again in a later turn; a null turn comes before all others.  Of several
+answers to one call the first turn's counts, then the smallest text; each further one
+gets a line of its own, and so does an answer without a call.
 
 What is wrong with a call is listed, not dropped: ``arguments`` that are no JSON
-object or break the tool's schema, an unknown tool, a missing or repeated id, needs
-that run in a circle or name no call of the message, no answer.  Of several answers
-to one call the first turn's counts, then the smallest text.  An answer without a
-call gets a line of its own.  Keys of JSON objects are sorted, and white space
-between values is left out; a null text is ``null``.
+object or break the tool's schema, an unknown tool, a missing id or one repeated in the
+turn, needs that run in a circle or name no call of the message, no answer.  Keys of
+JSON objects are sorted, and white space between values is left out; a null text is
+``null``.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ import json
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +110,30 @@ def text_json(text: str) -> Column:
     return F.when(F.col(text).isNull(), "null").otherwise(quoted.substr(F.lit(6), F.length(quoted) - 6))
 
 
+def link_answers(rows: DataFrame) -> DataFrame:
+    """Calls with the ``text`` of their answer, and the answers left over, both with all their ``errors``.
+
+    In the order of turns, the row after a call is its answer, if it is one.
+    """
+    none = F.array().cast("array<string>")
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    repeated = F.coalesce(F.array_contains("errors", "id: repeated"), F.lit(False))
+    # Rows that can't be linked are spread over all tasks.
+    same_id = (Window.partitionBy("conv_id", "call_id", F.when(~known, F.xxhash64("turn", "arguments", "text")))
+               .orderBy(F.asc_nulls_first("turn"), "answers", repeated.desc(), F.desc("place"), "name", "arguments", "text"))
+    rows = rows.select("*", F.lead(F.struct("answers", "turn", "text")).over(same_id).alias("next"),
+                       F.lag("answers").over(same_id).alias("before"), F.min("answers").over(same_id).alias("uncalled"))
+    answered = known & F.coalesce("next.answers", F.lit(False))
+    again = known & ~repeated & ~F.coalesce("next.answers", F.lit(True)) & F.col("next.turn").eqNullSafe(F.col("turn"))
+    of_call = F.concat(F.coalesce("errors", none), F.when(again, F.array(F.lit("id: repeated"))).otherwise(none),
+                       F.when(answered, none).otherwise(F.array(F.lit("no answer"))))
+    of_answer = F.array(F.when(known & ~F.col("uncalled"), "answer: repeated").otherwise("no call"))
+    taken = F.col("answers") & known & ~F.coalesce("before", F.lit(True))
+    return rows.where(~taken).select("conv_id", "turn", "call_id", "name", "arguments", "place",
+                                     F.when(F.col("answers"), F.col("text")).when(answered, F.col("next.text")).alias("text"),
+                                     F.when(F.col("answers"), of_answer).otherwise(of_call).alias("errors"))
+
+
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One ``line`` of JSON for each message and call, with ``conv_id``, ``turn``, ``place`` in the turn, and ``errors``."""
     prepare_workers(messages.sparkSession)
@@ -121,15 +149,11 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     said = messages.where(~F.coalesce(answers_call, F.lit(False))).select(
         "conv_id", "turn", F.lit(0).alias("place"), none.alias("errors"),
         F.concat(F.lit('{"content":'), text_json("text"), F.lit(',"role":'), text_json("role"), F.lit("}")).alias("line"))
-    answers = (messages.where(answers_call).groupBy("conv_id", "call_id")
-               .agg(F.min(F.struct("turn", "text")).alias("answer")).select("conv_id", "call_id", "answer.*")
-               .select("conv_id", "call_id", F.col("turn").alias("answer_turn"), text_json("text").alias("result")))
+    answers = messages.where(answers_call).select("conv_id", "turn", "call_id", "text", F.lit(True).alias("answers"))
     calls = (messages.where(F.size("calls") > 0).select("conv_id", "turn", F.explode(checked(F.col("calls"))).alias("call"))
-             .select("conv_id", "turn", "call.*"))
-    linked = calls.join(answers, ["conv_id", "call_id"], "full")
+             .select("conv_id", "turn", "call.*", F.lit(False).alias("answers")))
+    linked = link_answers(calls.unionByName(answers, allowMissingColumns=True))
     fields = [("arguments", F.when(F.array_contains("errors", "arguments: no JSON"), text_json("arguments")).otherwise(F.col("arguments"))),
-              ("id", text_json("call_id")), ("name", text_json("name")), ("result", F.coalesce("result", F.lit("null"))), ("role", F.lit('"tool"'))]
+              ("id", text_json("call_id")), ("name", text_json("name")), ("result", text_json("text")), ("role", F.lit('"tool"'))]
     line = F.concat(*(x for i, (name, value) in enumerate(fields) for x in (F.lit(f'{"," if i else "{"}"{name}":'), F.coalesce(value, F.lit("null")))), F.lit("}"))
-    lacks = F.when(F.col("place").isNull(), F.array(F.lit("no call"))).when(F.col("answer_turn").isNull(), F.array(F.lit("no answer"))).otherwise(none)
-    return said.unionByName(linked.select("conv_id", F.coalesce("turn", "answer_turn").alias("turn"), F.coalesce("place", F.lit(0)).alias("place"),
-                                          F.concat(F.coalesce("errors", none), lacks).alias("errors"), line.alias("line")))
+    return said.unionByName(linked.select("conv_id", "turn", F.coalesce("place", F.lit(0)).alias("place"), "errors", line.alias("line")))

@@ -26,13 +26,26 @@ def test_calls_are_linked_ordered_and_canonical(spark):
             (1, 2, "tool", "two", None, "c2"), (1, 3, "tool", "one", None, "c1"), (1, 4, "tool", "late", None, "c1"),
             (2, 0, "tool", "lost", None, "c1")]
     got = lines(spark, rows)
-    assert [g[:4] for g in got] == [(1, 0, 0, []), (1, 1, 0, []), (1, 1, 1, []), (1, 1, 2, []), (2, 0, 0, ["no call"])]
+    assert [g[:4] for g in got] == [(1, 0, 0, []), (1, 1, 0, []), (1, 1, 1, []), (1, 1, 2, []), (1, 4, 0, ["answer: repeated"]), (2, 0, 0, ["no call"])]
     assert got[0][4] == {"content": 'Say "é"\n', "role": "user"} and got[1][4]["content"] is None
     assert got[2][5] == '{"arguments":{"a":1},"id":"c1","name":"add","result":"one","role":"tool"}'
     assert got[3][5] == '{"arguments":{"a":2,"b":1.5},"id":"c2","name":"add","result":"two","role":"tool"}'
     assert all(g[5] == canonical(g[4]) for g in got)
 
 
+def test_an_id_used_again_gets_its_own_answers(spark):
+    one, two = [call("c", '{"a": 1}')], [call("c", '{"a": 2}')]
+    rows = [(1, 1, "assistant", None, one, None), (1, 2, "tool", "first", None, "c"), (1, 3, "assistant", None, two, None),
+            (1, 4, "tool", "second", None, "c"), (1, 5, "tool", "more", None, "c"), (1, 0, "tool", "early", None, "c"),
+            (2, 1, "assistant", None, one, None), (2, 1, "assistant", None, two, None), (2, 1, "tool", "x", None, "c"), (2, 1, "tool", "y", None, "c"),
+            (None, 1, "assistant", None, one, None), (None, 1, "tool", "whose", None, "c")]
+    got = [(conv, turn, errors, line["result"]) for conv, turn, _, errors, line, _ in lines(spark, rows) if line["role"] == "tool"]
+    assert sorted(got, key=str) == sorted([
+        (1, 0, ["no call"], "early"), (1, 1, [], "first"), (1, 3, [], "second"), (1, 5, ["answer: repeated"], "more"),
+        (2, 1, [], "x"), (2, 1, ["answer: repeated"], "y"), (2, 1, ["id: repeated", "no answer"], None),
+        (None, 1, ["no answer"], None), (None, 1, ["no call"], "whose")], key=str)
+
+
 def test_what_is_wrong_is_listed(spark):
     calls = [call("a", "no json"), call("b", '{"a": "x", "z": 1}'), call("b", "{}"), call(None, '{"a": 1}'), call("e", '{"a": 1}', ["f"]),
              call("f", '{"a": 1}', ["e", "zz"]), call("g", "[1]"), call("h", "{}", of="nothing")]
