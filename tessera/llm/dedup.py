@@ -1,7 +1,7 @@
 """Near-duplicate documents, found by an LSH forest over minhash signatures.
 
-A document is the set of its distinct 4-word shingles, with A-Z in lower case;
-fewer words count as one shingle, and a text without words has none and is
+A document is the set of its distinct shingles, runs of ``words`` words with
+A-Z in lower case; fewer words count as one shingle, and a text without words has none and is
 linked with nothing.  Two documents are linked if their sets' similarity,
 intersection by union, reaches the threshold; linked ones share a component.
 
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.components import connected_components
-from tessera.llm.shingles import shingle_sets, signature
+from tessera.llm.shingles import SHINGLE_WORDS, shingle_sets, signature
 from tessera.llm.tables import load
 from tessera.llm.workers import prepare_workers
 from tessera.operators.joins import broadcast_if_small
@@ -64,10 +64,10 @@ PROFILE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField
 
 
 @F.arrow_udf(PROFILE)
-def profile(texts: pa.Array) -> pa.Array:
+def profile(texts: pa.Array, words: pa.Array) -> pa.Array:
     """A text's number of shingles, a digest of its set, and the set's signature; nulls for an empty set."""
     sizes, contents, signatures = [], [], []
-    for shingles in shingle_sets(texts.to_pylist()):
+    for shingles in shingle_sets(texts.to_pylist(), words[0].as_py() if len(words) else SHINGLE_WORDS):
         sizes.append(len(shingles))
         contents.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
         signatures.append(signature(shingles, FACTORS).tobytes() if len(shingles) else None)
@@ -76,8 +76,8 @@ def profile(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
-def shingles_of(texts: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in shingle_sets(texts.to_pylist())], pa.list_(pa.int64()))
+def shingles_of(texts: pa.Array, words: pa.Array) -> pa.Array:
+    return pa.array([s.view(np.int64) for s in shingle_sets(texts.to_pylist(), words[0].as_py() if len(words) else SHINGLE_WORDS)], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.DoubleType())
@@ -142,14 +142,14 @@ def centre_candidates(nodes: DataFrame, links: DataFrame, components: DataFrame)
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; ``docs`` has each node's text."""
     signatures = nodes.select("node", "signature")
     left, right = signatures.toDF("a", "left"), signatures.toDF("b", "right")
     likely = materialize(pairs.join(left, "a").join(right, "b")
                          .where(agreement(F.col("left"), F.col("right")) >= percent / 100 - SLACK).select("a", "b"))
     wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = docs.join(broadcast_if_small(wanted), "node", "left_semi").select("node", shingles_of(F.col("text")).alias("shingles"))
+    sets = docs.join(broadcast_if_small(wanted), "node", "left_semi").select("node", shingles_of(F.col("text"), F.lit(words)).alias("shingles"))
     both = likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return materialize(both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b").distinct())
@@ -198,7 +198,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def crowd_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def crowd_links(members: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Links that join the components of each crowd, from comparing all sets of different components.
 
     The largest component of a big crowd has blocks of its own, which are not compared with each other.
@@ -220,7 +220,7 @@ def crowd_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": a, "b": b})
 
     sets = (docs.join(broadcast_if_small(members.select("node")), "node", "left_semi")
-            .select("node", shingles_of(F.col("text")).alias("shingles")).where(F.size("shingles") > 0))
+            .select("node", shingles_of(F.col("text"), F.lit(words)).alias("shingles")).where(F.size("shingles") > 0))
     members = materialize(members.join(sets, "node"))
     weight = F.sum(F.greatest(F.size("shingles"), F.lit(LEAST)))
     sizes = (members.groupBy("crowd", "component").agg(weight.alias("weight")).groupBy("crowd")
@@ -237,20 +237,21 @@ def crowd_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return materialize(dealt.groupBy("crowd", "first", "second").applyInArrow(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
+                    words: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable) and ``kept`` (it is that key)."""
     spark = docs.sparkSession
     prepare_workers(spark)
     docs = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     path = fresh_path(spark, "text-profiles")
-    docs.select("node", profile("text").alias("p")).select("node", "p.*").write.parquet(path)
+    docs.select("node", profile("text", F.lit(words)).alias("p")).select("node", "p.*").write.parquet(path)
     rows = spark.read.parquet(path)
     nodes = (rows.where("node is not null and content is not null").groupBy("content", "signature").agg(F.min("node").alias("node")))
-    links = confirmed(forest_candidates(nodes), nodes, docs, percent)
+    links = confirmed(forest_candidates(nodes), nodes, docs, percent, words)
     components = connected_components(links)
-    more = confirmed(centre_candidates(nodes, links, components), nodes, docs, percent)
+    more = confirmed(centre_candidates(nodes, links, components), nodes, docs, percent, words)
     components = connected_components(components.toDF("a", "b").union(more))
-    rest = crowd_links(materialize(crowds(nodes, components)), docs, percent)
+    rest = crowd_links(materialize(crowds(nodes, components)), docs, percent, words)
     components = connected_components(components.toDF("a", "b").union(rest))
     return label(rows, nodes, components).withColumnRenamed("node", key)
 
@@ -263,5 +264,5 @@ def label(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate component of every document."""
-    return near_duplicates(load(spark, folder, "documents"))
+    """The near-duplicate component of every document, by shingles of four words."""
+    return near_duplicates(load(spark, folder, "documents"), words=4)

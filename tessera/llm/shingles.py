@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 
 LOWER = bytes(range(256)).lower()
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

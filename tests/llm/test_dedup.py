@@ -45,7 +45,7 @@ def copies():
 
 def test_equals_brute_force(spark):
     docs = copies()
-    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").withColumn("component_id", F.lit("clash"))).collect()
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").withColumn("component_id", F.lit("clash")), words=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(docs)
     assert len(found) == len(docs)
 
@@ -60,10 +60,17 @@ def test_large_group_without_its_original(spark):
         for place in rng.sample(range(200), 4):
             copy[place] = f"x{rng.randrange(10 ** 6)}"
         docs.append((i, " ".join(copy)))
-    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), words=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(docs)
 
 
+def test_length_of_shingles(spark):
+    words = [f"w{i}" for i in range(90)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:30], "x", *words[31:60], "y", *words[61:]]))], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 2
+    assert near_duplicates(docs, words=4).where("kept").count() == 1
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     rows = [(7, "a b c d e"), (7, "a b c d e"), (None, "a b c d e"), (9, "a b c d e"), (None, None), (3, long), (4, long + " x")]
