@@ -1,20 +1,17 @@
-"""Cutting lineage with reliable checkpoints in the shared checkpoint folder."""
+"""Cutting lineage with tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tessera.session import checkpoint_root
+from tessera.session import fresh_path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it read back from a reliable checkpoint.
+    """Compute ``df`` once, as a Parquet table in the checkpoint folder, and return it read back.
 
-    The rows are cached while the checkpoint is written, so the plan runs
-    once; the returned DataFrame has no lineage and survives lost executors.
+    The result has no lineage, survives lost executors and takes no executor memory.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = fresh_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
