@@ -23,7 +23,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_path
+from tessera.operators.lineage import materialize
 
 FANOUT = 3
 
@@ -51,18 +51,12 @@ def proof_digest(path: Column) -> Column:
     return digest(F.array_join(F.transform(path, lambda level: F.concat(level["before"], level["after"])), ""))
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def ranked(leaves: DataFrame) -> DataFrame:
     """``leaves`` with their rank within their ``tree`` as ``low`` and ``high``, and the tree's number of ``leaves``.
 
     Sorted ranges are numbered one by one, and each begins where the tree's earlier ones end.
     """
-    ranges = written(leaves.repartitionByRange("tree", "key", "digest").withColumn("range", F.spark_partition_id()), "leaves")
+    ranges = materialize(leaves.repartitionByRange("tree", "key", "digest").withColumn("range", F.spark_partition_id()))
     earlier = Window.partitionBy("tree").orderBy("range")
     sizes = (ranges.groupBy("tree", "range").agg(F.count("*").alias("size"))
              .select("tree", "range", (F.sum("size").over(earlier) - F.col("size")).alias("begin"),
@@ -92,8 +86,8 @@ def build(leaves: DataFrame) -> list[DataFrame]:
             return levels
         runs = (nodes.where(~covers_all(level - 1)).groupBy("tree", "leaves", bucket(level))
                 .agg(F.array_sort(F.collect_list(F.struct("low", "high", "digest"))).alias("children")))
-        nodes = written(runs.select("tree", "leaves", F.col("children")[0]["low"].alias("low"), F.array_max("children.high").alias("high"),
-                                    digest(F.array_join("children.digest", "")).alias("digest"), "children"), f"nodes-{level}")
+        nodes = materialize(runs.select("tree", "leaves", F.col("children")[0]["low"].alias("low"), F.array_max("children.high").alias("high"),
+                                    digest(F.array_join("children.digest", "")).alias("digest"), "children"))
         levels.append(nodes)
 
 
@@ -111,7 +105,7 @@ def attached(leaves: DataFrame, levels: list[DataFrame], above: DataFrame) -> Da
     ``above`` has each tree's ``path`` from its root on, and columns that all its leaves get.
     """
     gained = [c for c in above.columns if c not in ("tree", "path")]
-    tops = written(above.join(leaves.where("low = 0").select("tree", "leaves"), "tree"), "roots")
+    tops = materialize(above.join(leaves.where("low = 0").select("tree", "leaves"), "tree"))
     parents = None
     for level, nodes in reversed([*enumerate([leaves, *levels])]):
         # The root of a tree has nothing above it but the path that its tree begins with.
@@ -137,9 +131,9 @@ def manifest(rows: DataFrame, values: Sequence[str], key: str, group: str, keep:
     kept = F.struct(F.lit(0).alias("none"), *keep).alias("kept")
     leaves = ranked(rows.select(F.struct(F.col(group).isNotNull().alias("known"), F.coalesce(F.col(group).cast("string"), F.lit("")).alias("name")).alias("tree"),
                                 F.col(key).alias("key"), row_digest(*map(F.col, values)).alias("digest"), kept))
-    leaves = written(leaves, "ranks")
+    leaves = materialize(leaves)
     levels = build(leaves)
-    groups = written(ranked(roots(leaves, levels).select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest")), "groups")
+    groups = materialize(ranked(roots(leaves, levels).select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest")))
     upper = build(groups)
     top = roots(groups, upper).select("tree", F.array().cast(PATH).alias("path"), F.col("digest").alias("root"))
     above = attached(groups, upper, top).select(F.col("key").alias("tree"), "path", F.col("digest").alias("subroot"), "root")
