@@ -29,8 +29,8 @@ from tessera.llm.workers import prepare_workers
 WINDOW_WORDS = 10
 # Words of text that make up one indexed shard.
 SHARD_WORDS = 2_000_000
-# Characters of benchmark items that are searched for in one pass over the documents.
-BLOCK_CHARS = 20_000_000
+# Characters of benchmark items that a task receives, and those whose phrases it holds at a time.
+PASS_CHARS, BLOCK_CHARS = 20_000_000, 1_000_000
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 # Bytes of words in lower case; all others become spaces.
@@ -143,37 +143,58 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                   item: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """Each document's ``key`` and ``n_words``, the ``spans`` to remove from it, and the ``items`` they come from.
 
-    A large benchmark is searched for in blocks, one pass over the documents
-    each, so that what a task holds does not follow its size.
+    A large benchmark is searched for in passes over the documents, and each shard of documents is searched
+    for one block of a pass after the other, so that what a task holds does not follow the benchmark's size.
     """
     prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS + 1
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast(f"array<{SPAN}>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        phrases = Phrases([tuple(r) for r in part.collect()], window)
-        out = rows.select("key", *(["text"] if block < blocks - 1 else []), "n_words", "spans", "items")
-        rows = rows.mapInArrow(searcher(phrases, out.columns), out.schema)
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
+        out = rows.select("key", *(["text"] if number < passes - 1 else []), "n_words", "spans", "items")
+        rows = rows.mapInArrow(searcher([tuple(r) for r in part.collect()], window, out.columns), out.schema)
     return rows.withColumnRenamed("key", key)
 
 
-def searcher(phrases: Phrases, columns: list[str]):
+def blocks_of(items: list[tuple[str | None, str | None]]) -> list[list[tuple[str | None, str | None]]]:
+    """The items in blocks of about ``BLOCK_CHARS`` characters, or of one longer item; at least one block."""
+    blocks, size = [[]], 0
+    for item in items:
+        size += len(item[1] or "")
+        if size > BLOCK_CHARS and blocks[-1]:
+            blocks.append([])
+            size = len(item[1] or "")
+        blocks[-1].append(item)
+    return blocks
+
+
+def searcher(items: list[tuple[str | None, str | None]], window: int, columns: list[str]):
     """A function that searches the documents of one partition, shard by shard, and returns ``columns``."""
+    blocks = blocks_of(items)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([(n, pa.int64()) for n in ("first_word", "last_word", "start", "end")])
         types = {"n_words": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
+        phrases = Phrases(blocks[0], window)
+
+        def found(shard: Shard) -> Iterator[pa.RecordBatch]:
+            schema = pa.schema([(f.name, types.get(f.name, f.type)) for f in shard.batches[0].schema])
+            for block in blocks[1:]:
+                done, shard = list(shard.results(schema)), Shard(Phrases(block, window))
+                for batch in done:
+                    shard.add(batch)
+            yield from (batch.select(columns) for batch in shard.results(schema))
+
         shard = Shard(phrases)
-        schema = None
         for batch in batches:
-            schema = schema or pa.schema([(n, types.get(n, batch.schema.field(n).type)) for n in columns])
             shard.add(batch)
             if sum(shard.n_words) >= SHARD_WORDS:
-                yield from shard.results(schema)
+                yield from found(shard)
                 shard = Shard(phrases)
         if shard.batches:
-            yield from shard.results(schema)
+            yield from found(shard)
 
     return search
 

@@ -65,6 +65,7 @@ def test_equals_brute_force(spark):
 
 
 def test_a_benchmark_searched_in_blocks_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", 300)
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 60)
     check(spark, *random_texts())
 
