@@ -15,10 +15,9 @@ which ties loose copies to the text that they were made from.  These candidates
 are confirmed on the full sets.
 
 That can leave links untested where more nodes share a region than are neighbours.
-Regions that still hold several components are therefore merged into crowds, and
-within a crowd the full sets of all nodes in different components are compared.
-Crowds are cut into blocks, and each pair of blocks is a task of its own that only
-gives the links that join components.
+The nodes of regions that still hold several components are therefore joined
+exactly: sets that are similar enough share one of their rarest shingles.  So
+texts that only have a template in common, which is frequent, don't meet.
 
 An id with several texts stands for all of them.  Repeated rows are all returned,
 with one result.  A row without an id gets its text's component but is never kept.
@@ -49,12 +48,10 @@ TREES = 32
 DEPTH, MIN_DEPTH = 10, 3
 # Neighbours after each node that become its candidates.
 REACH = 2
-# A pair is dropped early if its signatures agree less than the threshold by this much: over four standard deviations.
-SLACK = 0.15
-# Shingles of a block of a crowd, and those that a node counts as at least.
-BLOCK, LEAST = 100_000, 200
-# Shingles compared at a time.
-COLUMNS = 4096
+# A pair is dropped early if its signatures agree less than the threshold by this much: over eight standard deviations.
+SLACK = 0.3
+# Shingles whose frequency is known when the rarest of a set are picked.
+COMMON = 100_000
 
 FACTORS = np.random.default_rng(7).integers(1, 2 ** 32, SIGNATURE, np.uint32) | np.uint32(1)
 
@@ -155,86 +152,65 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     return materialize(both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b").distinct())
 
 
-def crowds(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """``node``, ``component`` and ``crowd`` of the nodes whose regions hold several components and more nodes than are neighbours."""
-    own = F.coalesce("component", "node")
-    members = regions(nodes).join(broadcast_if_small(components), "node", "left").select("node", "region", own.alias("component"))
-    crowded = (members.groupBy("region").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .where((F.col("size") > REACH + 1) & (F.col("low") < F.col("high"))).select("region", "first"))
-    ties = materialize(regions(nodes).join(broadcast_if_small(materialize(crowded)), "region").select("node", "first").distinct())
-    found = connected_components(ties, "node", "first").withColumnRenamed("component", "crowd")
-    return (ties.select("node").distinct().join(found, "node", "left").join(components, "node", "left")
-            .select("node", own.alias("component"), F.coalesce("crowd", "node").alias("crowd")))
-
-
-def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Of the links between rows and columns, in components ``left`` and ``right``, as many as join them all."""
-    labels = np.unique(np.concatenate([left, right]), return_inverse=True)[1]
-    for row in np.flatnonzero(linked.any(axis=1)):
-        others = np.flatnonzero(linked[row])
-        found, first = np.unique(labels[len(left) + others], return_index=True)
-        yield from ((row, other) for other in others[first[found != labels[row]]])
-        labels[np.isin(labels, found)] = labels[row]
-
-
-def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The number of shingles that each set on the left shares with each on the right."""
-    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    shared = np.zeros((len(left), len(right)), np.float32)
-    sides = []
-    for sets in (left, right):
-        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        at = np.minimum(np.searchsorted(common, values), max(0, len(common) - 1))
-        known = common[at] == values if len(common) else np.zeros(len(values), bool)
-        sides.append((rows[known], at[known], len(sets)))
-    for begin in range(0, len(common), COLUMNS):
-        parts = []
-        for rows, at, size in sides:
-            inside = (at >= begin) & (at < begin + COLUMNS)
-            part = np.zeros((size, min(COLUMNS, len(common) - begin)), np.float32)
-            part[rows[inside], at[inside] - begin] = 1
-            parts.append(part)
-        shared += parts[0] @ parts[1].T
-    return shared
-
-
-def crowd_links(members: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links that join the components of each crowd, from comparing all sets of different components.
-
-    The largest component of a big crowd has blocks of its own, which are not compared with each other.
+def crowded_nodes(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the nodes in regions that hold several components and more nodes than are neighbours."""
+    members = regions(nodes).join(broadcast_if_small(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    crowded = (members.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where((F.col("size") > REACH + 1) & (F.col("low") < F.col("high"))).select("region"))
+    return members.join(broadcast_if_small(materialize(crowded)), "region", "left_semi").select("node", "component").distinct()
+
+
+def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that several sets of a batch share, and how many do."""
+    for batch in batches:
+        shingles, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1]), pa.array(n[n > 1])], ["shingle", "n"])
+
+
+def rare_ends(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as another set must share one of to be linked with it.
+
+    ``place`` counts the rarer ones.  The first ``short`` ones are enough if the set is the smaller of two.
+    The order is the same for all sets, so it costs time but no link if the shared shingles are not quite the rarest.
+    """
+    common = (sets.select("shingles").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+    shingles = common["shingle"].to_numpy()
+    by_value = np.argsort(shingles)
+    shingles, ranks = shingles[by_value], len(shingles) - by_value
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, component, values in zip(*(batch.column(c) for c in ("node", "component", "shingles"))):
+                values = values.values.to_numpy()
+                n = len(values)
+                at = np.minimum(np.searchsorted(shingles, values), max(0, len(shingles) - 1))
+                rank = np.where(shingles[at] == values, ranks[at], 0) if len(shingles) else np.zeros(n)
+                place = np.arange(n - -(-percent * n // 100) + 1)
+                first = values[np.lexsort((values, rank))[place]]
+                short = place <= n - -(-2 * percent * n // (100 + percent))
+                same = (pa.array(np.full(len(place), v.as_py(), np.int64)) for v in (node, component))
+                yield pa.RecordBatch.from_arrays([pa.array(first), *same, pa.array(np.full(len(place), n)), pa.array(place), pa.array(short)],
+                                                 ["shingle", "node", "component", "size", "place", "short"])
+
+    return sets.mapInArrow(cut, "shingle long, node long, component long, size long, place long, short boolean")
+
+
+def remaining_candidates(members: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """All pairs of crowded nodes in different components that can still be linked.
+
+    Linked sets share one of their rarest shingles, and what follows it is long enough for the rest of what they must share.
     """
-    def compare(table: pa.Table) -> pa.Table:
-        first, second, own = (table.column(c).to_numpy() for c in ("first", "second", "own"))
-        nodes, components = table.column("node").to_numpy(), table.column("component").to_numpy()
-        shingles = table.column("shingles").combine_chunks()
-        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        sets = [values[a:b] for a, b in zip(ends, ends[1:])]
-        left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
-        pairs = []
-        if len(left) and len(right):
-            shared = overlaps([sets[i] for i in left], [sets[i] for i in right])
-            sizes = np.diff(ends)
-            linked = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
-            pairs = [(nodes[left[i]], nodes[right[j]]) for i, j in joining_links(linked, components[left], components[right])]
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    sets = (docs.join(broadcast_if_small(members.select("node")), "node", "left_semi")
-            .select("node", shingles_of(F.col("text"), F.lit(words)).alias("shingles")).where(F.size("shingles") > 0))
-    members = materialize(members.join(sets, "node"))
-    weight = F.sum(F.greatest(F.size("shingles"), F.lit(LEAST)))
-    sizes = (members.groupBy("crowd", "component").agg(weight.alias("weight")).groupBy("crowd")
-             .agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "component")).alias("top"))
-             .withColumn("apart", F.floor(F.col("top.weight") / BLOCK))
-             .withColumn("rest", F.ceil((F.col("all") - F.when(F.col("apart") > 0, F.col("top.weight")).otherwise(0)) / BLOCK))
-             .select("crowd", "apart", "rest", F.col("top.component").alias("largest")))
-    within = (F.col("apart") > 0) & (F.col("component") == F.col("largest"))
-    draw = F.xxhash64("node")
-    own = F.when(within, F.pmod(draw, F.greatest("apart", F.lit(1)))).otherwise(F.col("apart") + F.pmod(draw, "rest"))
-    others = F.sequence(F.when(within, F.col("apart")).otherwise(F.lit(0)), F.col("apart") + F.col("rest") - 1)
-    dealt = (members.join(broadcast_if_small(materialize(sizes)), "crowd").withColumn("own", own).withColumn("other", F.explode(others))
-             .select("crowd", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "component", "shingles"))
-    return materialize(dealt.groupBy("crowd", "first", "second").applyInArrow(compare, "a long, b long"))
+    sets = materialize(docs.join(broadcast_if_small(members.select("node")), "node", "left_semi").dropDuplicates(["node"])
+                       .select("node", shingles_of(F.col("text"), F.lit(words)).alias("shingles")).where(F.size("shingles") > 0)
+                       .join(broadcast_if_small(members), "node"))
+    ends = materialize(rare_ends(sets, percent))
+    left, right = (ends.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ends.columns[1:])) for side in "ab")
+    larger = (F.col("a_size") > F.col("b_size")) | (F.col("a_size") == F.col("b_size")) & (F.col("a_node") < F.col("b_node"))
+    follow = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    possible = (100 + percent) * follow >= percent * (F.col("a_size") + F.col("b_size"))
+    return (left.join(right.where("b_short"), "shingle").where((F.col("a_component") != F.col("b_component")) & larger & possible)
+            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -251,7 +227,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     components = connected_components(links)
     more = confirmed(centre_candidates(nodes, links, components), nodes, docs, percent, words)
     components = connected_components(components.toDF("a", "b").union(more))
-    rest = crowd_links(materialize(crowds(nodes, components)), docs, percent, words)
+    members = materialize(crowded_nodes(nodes, components))
+    rest = confirmed(remaining_candidates(members, docs, percent, words), nodes, docs, percent, words)
     components = connected_components(components.toDF("a", "b").union(rest))
     return label(rows, nodes, components).withColumnRenamed("node", key)
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.llm import dedup
 from tessera.llm.components import connected_components
 from tessera.llm.dedup import near_duplicates
 from tessera.llm.shingles import shingle_sets
@@ -93,3 +94,13 @@ def test_shingle_sets_do_not_depend_on_the_batch():
     together = list(shingle_sets(texts))
     assert all(np.array_equal(a, next(shingle_sets([t]))) for a, t in zip(together, texts))
     assert np.array_equal(together[0], together[3]) and not len(together[1])
+
+
+def test_texts_with_a_common_template_hardly_meet(spark):
+    """Made-up texts that share a third of their words, but are not similar enough to be linked."""
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(50)]
+    texts = [" ".join([*(f"w{rng.randrange(5000)}" for _ in range(75)), *template, *(f"w{rng.randrange(5000)}" for _ in range(25))]) for _ in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts), (600, texts[0] + " end")], "node long, text string")
+    members = docs.select("node", F.col("node").alias("component"))
+    assert [tuple(r) for r in dedup.remaining_candidates(members, docs, 80, 5).collect()] == [(0, 600)]
