@@ -15,11 +15,13 @@ text become those tokens.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -63,18 +65,17 @@ class Vocabulary:
             self.strings[i] = string
         self.is_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.letters = byte_letters()
-        # Pieces at a token's edges, each with the rank of the merge that swallows it.
-        never = len(model["merges"])
-        self.right_edge: dict[int, list[tuple[int, int]]] = {i: [(i, never)] for i in ids.values()}
-        self.left_edge = {i: [(i, never)] for i in ids.values()}
+        # Pieces at a token's edges, each with the rank of the merge that swallows it, and then the smaller ones.
+        self.right_edge: dict[int, tuple] = {}
+        self.left_edge: dict[int, tuple] = {}
         merged = [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]
         self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(merged)}
         unreachable = set()
         for rank, (a, b, whole) in enumerate(merged):
             if a in unreachable or b in unreachable or self.crossed(a, b, rank):
                 unreachable.add(whole)
-            self.right_edge[whole] = [(whole, never), (b, rank), *self.right_edge[b][1:]]
-            self.left_edge[whole] = [(whole, never), (a, rank), *self.left_edge[a][1:]]
+            self.right_edge[whole] = b, rank, self.right_edge.get(b)
+            self.left_edge[whole] = a, rank, self.left_edge.get(a)
         self.automaton = ahocorasick.Automaton()
         for string, i in ids.items():
             if i not in unreachable:
@@ -82,7 +83,12 @@ class Vocabulary:
                 self.automaton.add_word(key, (i, len(key)))
         self.automaton.make_automaton()
         self.compatible = Compatible(self)
-        self.tokenizer = Tokenizer.from_str(source)
+        self.source = source
+
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer, for texts that need its normaliser."""
+        return Tokenizer.from_str(self.source)
 
     def crossed(self, a: int, b: int, before: int) -> bool:
         """Whether a merge across the border of a and b comes first, up to rank ``before``.
@@ -91,8 +97,12 @@ class Vocabulary:
         against its left neighbour and wins one against its right neighbour.
         """
         rank_of = self.ranks.get
-        for left, left_ends in self.right_edge[a]:
-            for right, right_ends in self.left_edge[b]:
+        lefts = a, before, self.right_edge.get(a)
+        while lefts:
+            left, left_ends, lefts = lefts
+            rights = b, before, self.left_edge.get(b)
+            while rights:
+                right, right_ends, rights = rights
                 rank = rank_of(left << 32 | right)
                 if rank is not None and rank < left_ends and rank <= right_ends and rank < before:
                     return True
@@ -181,6 +191,13 @@ class Encoder(dict):
             at = m.end()
         return b"".join([*out, self.encode_plain(text[at:])])
 
+    def forget(self) -> None:
+        """Empty all caches, so that a worker that waits for other tasks holds little."""
+        self.clear()
+        self.words.clear()
+        self.vocabulary.compatible.clear()
+        pa.default_memory_pool().release_unused()
+
 
 _LOADED: dict[str, Encoder] = {}
 
@@ -202,9 +219,11 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers."""
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        encode_text = encoder(vocabulary).encode
-        return pa.array((encode_text(t.as_py() or "") for t in texts), pa.binary())
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = encoder(vocabulary)
+        for texts in batches:
+            yield pa.array((known.encode(t.as_py() or "") for t in texts), pa.binary())
+        known.forget()
 
     return ids(text)
 
