@@ -7,21 +7,32 @@ never a feature.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera import tables
-from tessera.functions.arrays import squared_distance
 from tessera.operators.lineage import materialize
 from tessera.operators.ranking import first_n_per_group
+from tessera.session import ship_package
 from tessera.sources.writers import write_table
 
 WIDTH = 24
 K = 10
 MAX_ITER = 100
+# Passes after these that may be needed until no item moves.
+MAX_PASSES = 1000
 SEED = 7
+FARTHEST = pa.struct([("distance", pa.float64()), ("features", pa.list_(pa.float64()))])
+
+log = logging.getLogger(__name__)
 
 
 def vector_checks(item_features: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -48,64 +59,82 @@ def write_vector_checks(checked: DataFrame, valid_path: str, quarantine_path: st
     write_table(checked.where(~F.col("valid")).select("item_id", "features", "n_values"), quarantine_path)
 
 
-def _nearest(features: Column, centers: list[list[float]]) -> Column:
-    """Index of the nearest centre, the lowest index on ties."""
-    dists = F.array(*[squared_distance(features, F.array(*[F.lit(float(v)) for v in c])) for c in centers])
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The rows of a list column, all of the same length, as a matrix."""
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+
 
+def _nearest(features: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, the first on ties, and the squared distance to it."""
+    best, which = np.full(len(features), np.inf), np.zeros(len(features), np.int32)
+    for i, center in enumerate(centers):
+        distance = ((features - center) ** 2).sum(axis=1)
+        closer = distance < best
+        best[closer], which[closer] = distance[closer], i
+    return which, best
 
-def _means(assigned: DataFrame, dim: int) -> dict[int, list[float]]:
-    rows = assigned.groupBy("cluster").agg(
-        F.count("*").alias("n"), *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dim)]).collect()
-    return {r["cluster"]: [r[f"s{i}"] / r["n"] for i in range(dim)] for r in rows}
+
+def _step(vectors: DataFrame, centers: np.ndarray) -> tuple[dict[int, np.ndarray], list[float]]:
+    """One pass over the vectors: the mean of each centre's items, and the vector farthest from its centre.
+
+    Every task sends the sums of its items, so a pass shuffles a few numbers for each task.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n, far = np.zeros_like(centers), np.zeros(len(centers)), (-1.0, centers[0])
+        for batch in batches:
+            features = _matrix(batch.column(0))
+            if len(features):
+                which, distance = _nearest(features, centers)
+                np.add.at(total, which, features)
+                n += np.bincount(which, minlength=len(centers))
+                far = max(far, (distance.max(), features[distance.argmax()]), key=lambda x: x[0])
+        rows = [(int(i), j, total[i, j], n[i]) for i in np.flatnonzero(n) for j in range(total.shape[1])]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int32(), pa.int32(), pa.float64(), pa.float64()))]
+        farthest = pa.array([{"distance": far[0], "features": far[1].tolist()}] * len(rows), FARTHEST)
+        yield pa.RecordBatch.from_arrays([*columns, farthest], ["cluster", "place", "total", "n", "far"])
+
+    parts = vectors.select("features").mapInArrow(sums, "cluster int, place int, total double, n double, far struct<distance: double, features: array<double>>")
+    rows = (parts.groupBy("cluster", "place").agg((F.sum("total") / F.sum("n")).alias("mean"), F.max("far").alias("far"))
+            .groupBy("cluster").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "mean"))), lambda x: x["mean"]).alias("mean"), F.max("far").alias("far")).collect())
+    return {r["cluster"]: np.array(r["mean"]) for r in rows}, max(r["far"] for r in rows)["features"]
 
 
 def stable_kmeans(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
                   seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
     """Fit k-means and refine it to a stable partition.
 
-    ``pyspark.ml`` fits the model; Lloyd steps then continue until no item
-    changes cluster, so each item's own centre (the mean of its members) is
-    its nearest.  Fit and steps share ``max_iter`` iterations; if these run
-    out, the last partition is returned.  A cluster left empty is re-seeded
-    with the item farthest from its centre, so ``min(k, distinct vectors)``
+    ``pyspark.ml`` takes up to ``max_iter`` steps.  Further passes follow until the
+    centres are the means of the items nearest to them, which is nearly always at once; should ``MAX_PASSES`` not
+    be enough, that is an error.  A centre left without items moves to
+    the item farthest from its centre, so ``min(k, distinct vectors)``
     clusters are non-empty.  Only the ``k`` centres reach the driver.
     """
-    vectors = vectors.select("item_id", "features").persist()
+    ship_package(vectors.sparkSession)
+    vectors = vectors.select("item_id", F.col("features").cast("array<double>").alias("features")).persist()
     target = min(k, vectors.select("features").distinct().limit(k).count())
     if target < 2:
         first = vectors.select("features").first()
         out = materialize(vectors.select("item_id", F.lit(0).alias("cluster")))
         vectors.unpersist()
         return out, [list(map(float, first[0]))] if first else []
-    dim = len(vectors.select("features").first()[0])
-    model = KMeans(k=target, maxIter=max(1, max_iter // 2), seed=seed, featuresCol="v").fit(
-        vectors.select(array_to_vector("features").alias("v")))
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    previous = None
-    left = max(1, max_iter - model.summary.numIter)
-    while True:
-        left -= 1
-        assigned = vectors.withColumn("cluster", _nearest(F.col("features"), centers))
-        changed = 0 if previous is None else assigned.where(
-            F.col("cluster") != _nearest(F.col("features"), previous)).count()
-        means = _means(assigned, dim)
-        if len(means) < target and left:
-            far = (assigned.withColumn("d", squared_distance(
-                F.col("features"), F.element_at(F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers]),
-                                                F.col("cluster") + 1)))
-                   .agg(F.max_by("features", "d").alias("f"))).first()["f"]
-            ids = sorted(means)
-            centers = [means[i] for i in ids] + [list(map(float, far))]
-            previous = None
-            continue
-        if previous is not None and changed == 0 or not left:
-            out = materialize(assigned.select("item_id", "cluster"))
-            vectors.unpersist()
-            return out, centers
-        ids = sorted(means)
-        previous = [centers[i] for i in ids]
-        centers = [means[i] for i in ids]
+    model = KMeans(k=target, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="v").fit(vectors.select(array_to_vector("features").alias("v")))
+    centers = np.array(model.clusterCenters())
+    for _ in range(MAX_PASSES):
+        means, farthest = _step(vectors, centers)
+        moved = np.array([*(means[i] for i in sorted(means)), *([farthest] if len(means) < target else [])])
+        if moved.shape == centers.shape and len(means) == target and np.allclose(moved, centers, rtol=1e-12, atol=1e-12):
+            break
+        centers = moved
+    else:
+        raise RuntimeError(f"no stable partition after {MAX_PASSES} passes")
+
+    @F.arrow_udf(T.IntegerType())
+    def cluster(features: pa.Array) -> pa.Array:
+        return pa.array(_nearest(_matrix(features), centers)[0])
+
+    out = materialize(vectors.select("item_id", cluster("features").alias("cluster")))
+    vectors.unpersist()
+    return out, centers.tolist()
 
 
 def kmeans_assign(item_features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
@@ -154,7 +183,11 @@ def run_valid_item_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
-    return kmeans_assign(tables.load(spark, folder, "item_features"))
+    """The cluster of every item; the log says how many vectors of the wrong length were set aside."""
+    item_features = tables.load(spark, folder, "item_features")
+    report = vector_report(item_features).first()
+    log.info("%d item vectors clustered, %d set aside", report["valid"], report["set_aside"])
+    return kmeans_assign(item_features)
 
 
 def run_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
