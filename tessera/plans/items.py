@@ -82,8 +82,8 @@ def _step(vectors: DataFrame, centers: np.ndarray) -> tuple[dict[int, np.ndarray
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n, far = np.zeros_like(centers), np.zeros(len(centers)), (-1.0, centers[0])
         for batch in batches:
-            features = _matrix(batch.column(0))
-            if len(features):
+            if batch.num_rows:
+                features = _matrix(batch.column(0))
                 which, distance = _nearest(features, centers)
                 np.add.at(total, which, features)
                 n += np.bincount(which, minlength=len(centers))

@@ -138,9 +138,9 @@ def numpy_inputs(spark, folder):
     return [i for i, _ in tr], np.array([f for _, f in tr]), np.array(te)
 
 
-def exact_numpy(x, t):
+def exact_numpy(x, t, gamma=None):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
-    gamma = float(np.median(d[np.triu_indices(len(x), 1)]))
+    gamma = float(np.median(d[np.triu_indices(len(x), 1)])) if gamma is None else gamma
     kappa = len(x) / len(t) * np.exp(-gamma * ((x[:, None, :] - t[None, :, :]) ** 2).sum(-1)).sum(1)
     kmat = np.exp(-gamma * d ** 2)
     return gamma, kappa, kmat
@@ -187,12 +187,12 @@ def kmm_reference(kappa, kmat, s=1.8, upper=1000.0, iters=20000):
     return beta
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_kmm_weights_meet_bounds_and_the_objective(spark, folder):
+@pytest.mark.parametrize("folder, gamma", [("sf0.01", None), ("odd", None), ("sf0.01", 4.0), ("sf0.01", 0.1), ("odd", 0.1), ("sf0.01", 0.01)])
+def test_kmm_weights_meet_bounds_and_the_objective(spark, folder, gamma):
     df = spark.read.parquet(data_dir(folder) + "/labeled_samples.parquet")
     ids, x, t = numpy_inputs(spark, folder)
-    _, kappa, kmat = exact_numpy(x, t)
-    got = dict((r.row_id, r.weight) for r in shift.kmm_weights(df).collect())
+    _, kappa, kmat = exact_numpy(x, t, gamma)
+    got = dict((r.row_id, r.weight) for r in shift.kmm_weights(df, gamma=gamma).collect())
     beta = np.array([got[i] for i in ids])
     n = len(beta)
     eps = (math.sqrt(n) - 1) / math.sqrt(n)
@@ -273,3 +273,12 @@ def test_tables_register_as_sql_views(spark):
     names = register_views(spark, data_dir("sf0.001"))
     assert "reviews" in names
     assert spark.sql("SELECT count(*) AS n FROM reviews").first().n > 0
+
+
+def test_cells_leave_out_only_far_rows(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 40, (400, 2))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "row_id long, features array<double>")
+    got = {r.row_id: r.ksum for r in kernels.near_kernel_sums(rows, rows, 2.0, 4.0, 2, block_rows=20).collect()}
+    want = np.exp(-2.0 * ((x[:, None] - x[None]) ** 2).sum(-1)).sum(1)
+    assert [got[i] for i in range(400)] == pytest.approx(want.tolist(), rel=1e-9)
