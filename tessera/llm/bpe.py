@@ -16,6 +16,7 @@ text become those tokens.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
@@ -60,9 +61,6 @@ class Vocabulary:
         model, self.suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = [""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for string, i in [*ids.items(), *self.special.items()]:
-            self.strings[i] = string
         self.is_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.letters = byte_letters()
         # Pieces at a token's edges, each with the rank of the merge that swallows it, and then the smaller ones.
@@ -191,13 +189,6 @@ class Encoder(dict):
             at = m.end()
         return b"".join([*out, self.encode_plain(text[at:])])
 
-    def forget(self) -> None:
-        """Empty all caches, so that a worker that waits for other tasks holds little."""
-        self.clear()
-        self.words.clear()
-        self.vocabulary.compatible.clear()
-        pa.default_memory_pool().release_unused()
-
 
 _LOADED: dict[str, Encoder] = {}
 
@@ -210,6 +201,24 @@ def encoder(source: str) -> Encoder:
     return _LOADED[source]
 
 
+def forget() -> None:
+    """Drop the encoder with its caches: workers stay for other tasks, which need the memory more than half a second."""
+    _LOADED.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+@functools.lru_cache(1)
+def token_strings(source: str) -> list[str]:
+    """The string of every id, special tokens included."""
+    spec = json.loads(source)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [""] * (max(ids.values()) + 1)
+    for string, i in ids.items():
+        strings[i] = string
+    return strings
+
+
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> str:
     """Content of a vocabulary file in ``folder``, by default that of ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -223,7 +232,8 @@ def encode(text: Column, vocabulary: str) -> Column:
         known = encoder(vocabulary)
         for texts in batches:
             yield pa.array((known.encode(t.as_py() or "") for t in texts), pa.binary())
-        known.forget()
+        del known
+        forget()
 
     return ids(text)
 
@@ -232,7 +242,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
     """The text of packed token ids: their strings, special ones included, joined by spaces."""
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
-        string = encoder(vocabulary).vocabulary.strings.__getitem__
+        string = token_strings(vocabulary).__getitem__
         return pa.array((" ".join(map(string, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed),
                         pa.string())
 
