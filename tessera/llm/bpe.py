@@ -225,36 +225,29 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
         return file.read()
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column, packed as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = encoder(vocabulary)
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """``ids`` of a text column, packed as little-endian unsigned 32-bit integers, and ``decoded``, their strings joined by spaces.
+
+    One worker does both and then drops the encoder.
+    """
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, string = encoder(vocabulary), token_strings(vocabulary).__getitem__
         for texts in batches:
-            yield pa.array((known.encode(t.as_py() or "") for t in texts), pa.binary())
+            ids = [known.encode(t.as_py() or "") for t in texts]
+            decoded = (" ".join(map(string, np.frombuffer(i, "<u4").tolist())) for i in ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
         del known
         forget()
 
-    return ids(text)
-
-
-def decode(ids: Column, vocabulary: str) -> Column:
-    """The text of packed token ids: their strings, special ones included, joined by spaces."""
-    @F.arrow_udf("string")
-    def texts(packed: pa.Array) -> pa.Array:
-        string = token_strings(vocabulary).__getitem__
-        return pa.array((" ".join(map(string, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed),
-                        pa.string())
-
-    return texts(ids)
+    return tokens(text)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key with its packed ``ids``, ``n_tokens`` and ``decoded`` text."""
     prepare_workers(docs.sparkSession)
-    rows = docs.select(F.col(key), encode(F.col(text), vocabulary).alias("ids"))
-    return rows.select(key, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       decode(F.col("ids"), vocabulary).alias("decoded"))
+    rows = docs.select(F.col(key), encode_and_decode(F.col(text), vocabulary).alias("tokens"))
+    return rows.select(key, "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"), "tokens.decoded")
 
 
 def token_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
