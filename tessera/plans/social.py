@@ -9,11 +9,11 @@ have a non-empty set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import tables
-from tessera.operators import graph
+from tessera.operators import graph, suggestions
 from tessera.operators.ranking import top_k
 from tessera.sources.writers import saved, write_lines, write_table
 
@@ -95,6 +95,17 @@ def friendship_pairs(friend_lists: DataFrame) -> DataFrame:
     return graph.friendship_pairs(graph.friend_edges(friend_lists))
 
 
+def friend_suggestions(friend_lists: DataFrame, k: int = 10, **limits: int) -> DataFrame:
+    """For every user, up to ``k`` people with a list who share friends with them and aren't friends yet.
+
+    ``limits`` are those of :func:`tessera.operators.suggestions.friend_suggestions`.
+    """
+    found = suggestions.friend_suggestions(graph.friend_edges(friend_lists), k, **limits)
+    order = Window.partitionBy("user_id").orderBy(F.col("mutual_count").desc(), "suggested_id")
+    return found.select("user_id", F.row_number().over(order).alias("rank"), "suggested_id",
+                        F.col("mutual_count").cast("bigint").alias("mutual_count"))
+
+
 def friend_list_report(friend_lists: DataFrame) -> DataFrame:
     """One-row validation summary of the raw adjacency lines."""
     per_line = friend_lists.agg(
@@ -190,6 +201,10 @@ def run_friendship_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return friendship_pairs(tables.load(spark, folder, "friend_lists"))
 
 
+def run_friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return friend_suggestions(tables.load(spark, folder, "friend_lists"))
+
+
 def run_friend_list_report(spark: SparkSession, folder: str) -> DataFrame:
     return friend_list_report(tables.load(spark, folder, "friend_lists"))
 
@@ -263,6 +278,18 @@ FRIENDSHIP_PAIRS_SQL = "WITH " + _EDGES + """
 SELECT least(u, f) AS user_a, greatest(u, f) AS user_b, CAST(count(*) AS INTEGER) AS listed_by
 FROM edges GROUP BY 1, 2"""
 
+FRIEND_SUGGESTIONS_SQL = "WITH " + _EDGES + """, shared AS (
+  SELECT x.u AS user_id, y.u AS suggested_id, count(*) AS mutual_count
+  FROM edges x JOIN edges y ON x.f = y.f AND x.u <> y.u GROUP BY x.u, y.u
+), ranked AS (
+  SELECT s.*, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, suggested_id) AS rank
+  FROM shared s
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.u = s.user_id AND e.f = s.suggested_id)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.u = s.suggested_id AND e.f = s.user_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, suggested_id, CAST(mutual_count AS BIGINT) AS mutual_count
+FROM ranked WHERE rank <= 10"""
+
 FRIEND_LIST_REPORT_SQL = """
 WITH lines AS (SELECT * FROM friend_lists),
 listed AS (SELECT DISTINCT f FROM (SELECT unnest(friends) AS f FROM lines) WHERE f IS NOT NULL)

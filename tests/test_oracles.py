@@ -10,7 +10,7 @@ from .conftest import assert_matches_sql, data_dir
 CASES = [
     (social, n) for n in ("mutual_friend_counts", "mutual_friend_lists", "top_friend_pairs", "top_friend_pairs_profiles",
                           "top_friend_pairs_profiles_known", "friend_pair_profiles", "friend_sets",
-                          "friendship_pairs", "friend_list_report")
+                          "friendship_pairs", "friend_list_report", "friend_suggestions")
 ] + [
     (businesses, n) for n in ("business_records", "business_review_counts", "business_average_stars",
                               "most_reviewed_businesses", "most_reviewed_known_businesses", "top_rated_businesses",

@@ -1,6 +1,7 @@
 """Friend-graph jobs on small hand-made graphs, plus a brute-force property check."""
 
 import itertools
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -165,3 +166,19 @@ def test_multiset_counts_take_the_smaller_number_of_copies(spark):
     df = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
     got = {(r.user_a, r.user_b): r.mutual_count for r in social.mutual_friend_counts_multiset(df).collect()}
     assert got == {(1, 2): 2, (2, 9): 0}
+
+
+def test_suggestions_with_hubs_equal_counting_all_paths(spark):
+    """Every user lists some of three hubs and a few others; hub 0 also lists half of all users."""
+    draw = random.Random(3)
+    sets = {u: {h for h in range(3) if draw.random() < 0.5} | set(draw.sample(range(3, 80), draw.randint(0, 3))) for u in range(80)}
+    sets[0] |= set(range(3, 80, 2))
+    sets = {u: s - {u} for u, s in sets.items()}
+    want = set()
+    for u, v in itertools.permutations(sets, 2):
+        if sets[u] & sets[v] and v not in sets[u] and u not in sets[v]:
+            want.add((u, -len(sets[u] & sets[v]), v))
+    want = {(u, rank + 1, v, -n) for u in sets for rank, (_, n, v) in enumerate(sorted(w for w in want if w[0] == u)[:4])}
+    graph = spark.createDataFrame([(u, sorted(s)) for u, s in sets.items()], ADJ_SCHEMA)
+    for limits in ({"hub_listers": 12, "list_length": 20}, {"hub_listers": 12, "list_length": 200}, {"hub_listers": 0}, {}):
+        assert set(map(tuple, social.friend_suggestions(graph, k=4, **limits).collect())) == want
