@@ -23,7 +23,7 @@ CASES = [
                          "longest_sentence_class", "document_sentiment", "document_sentiment_literal",
                          "sentiment_label_counts", "user_post_sentiment")
 ] + [
-    (items, "valid_item_vectors"), (ratings, "latest_ratings"),
+    (items, "valid_item_vectors"), (ratings, "latest_ratings"), (ratings, "similar_movies"),
     (shift, "encode_labels"), (shift, "padded_features"), (shift, "kernel_width"), (shift, "kernel_affinity"),
 ]
 
