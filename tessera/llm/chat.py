@@ -19,12 +19,13 @@ What is wrong with a call is listed, not dropped: ``arguments`` that are no JSON
 object or break the tool's schema, an unknown tool, a missing id or one repeated in the
 turn, needs that run in a circle or name no call of the message, no answer.  Keys of
 JSON objects are sorted, and white space between values is left out; a null text is
-``null``.
+``null``.  Half of a surrogate pair in arguments stays a JSON escape.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 import pyarrow as pa
@@ -42,16 +43,26 @@ CHECKED = T.ArrayType(T.StructType([
 KINDS = {"object": dict, "array": list, "string": str, "number": (int, float), "integer": int, "boolean": bool, "null": type(None)}
 
 
+def escape_halves(text: str) -> str:
+    """The text with halves of surrogate pairs, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: Any) -> str:
     """JSON with sorted keys and without white space; the same value always gives the same text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return escape_halves(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def is_of_type(value: Any, kind: str) -> bool:
+    return isinstance(value, KINDS[kind]) and not (isinstance(value, bool) and kind in ("number", "integer"))
 
 
 def schema_errors(value: Any, schema: dict, where: str = "arguments") -> list[str]:
     """How a value breaks a JSON schema of types, enumerations, properties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return [f"{where}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of_type(value, kind) for kind in kinds):
+        return [f"{where}: not of type {' or '.join(kinds)}"]
     errors = [f"{where}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -100,7 +111,7 @@ def check_calls(calls: list[dict] | None, schemas: dict[str, dict]) -> list[dict
                        else [f"name: no tool {call['name']}"])
         except (ValueError, RecursionError):
             errors.append("arguments: no JSON")
-        out.append({"call_id": call["id"], "name": call["name"], "arguments": arguments, "errors": errors, "place": place + 1})
+        out.append({"call_id": call["id"], "name": call["name"], "arguments": arguments, "errors": [escape_halves(e) for e in errors], "place": place + 1})
     return out
 
 

@@ -26,6 +26,11 @@ from tessera.operators.lineage import materialize
 # A host with more than one page in so many is joined by broadcast; there can't be more such hosts than this.
 HOT_SHARE = 1000
 
+# Second levels below which many countries register domains.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "nom", "or", "org", "sch")
+# Numeric hosts: four numbers, or an address in brackets.
+ADDRESS = r"^(\d+(\.\d+){3}|\[.*\])$"
+
 
 class Rule(NamedTuple):
     verdict: str
@@ -60,14 +65,16 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
 
 
 def registered_domain(host: Column) -> Column:
-    """The host's last two labels, or three below a country's short second level such as ``co.uk``."""
+    """The host's last two labels, or three below a country's shared second level such as ``co.uk``; an address stays whole."""
     name = F.regexp_replace(host, r"^.*@|:\d*$", "")
-    return F.regexp_extract(name, r"([^.]+\.(?:[^.]{1,3}\.[^.]{2}|[^.]+)|[^.]*)\.?$", 1)
+    shared = "|".join(SECOND_LEVELS)
+    domain = F.regexp_extract(name, rf"([^.]+\.(?:(?:{shared})\.[^.]{{2}}|[^.]+)|[^.]*)\.?$", 1)
+    return F.when(name.rlike(ADDRESS), name).otherwise(domain)
 
 
 def suffix(domain: Column) -> Column:
-    """What follows the first label of a registered domain."""
-    return F.regexp_extract(domain, r"^[^.]*\.(.*)$", 1)
+    """What follows the first label of a registered domain; empty for an address."""
+    return F.when(domain.rlike(ADDRESS), "").otherwise(F.regexp_extract(domain, r"^[^.]*\.(.*)$", 1))
 
 
 def prior_strength(groups: DataFrame, mean: float) -> float:

@@ -63,6 +63,17 @@ def test_schemas():
     assert schema_errors({"kind": "z", "tags": ["a", 1]}, SCHEMAS["find"]) == ["arguments.kind: not an allowed value", "arguments.tags[1]: not of type string"]
     assert schema_errors({"a": True}, SCHEMAS["add"]) == ["arguments.a: not of type integer"]
 
+    either = {"properties": {"a": {"type": ["integer", "null"]}}}
+    assert schema_errors({"a": None}, either) == schema_errors({"a": 3}, either) == []
+    assert schema_errors({"a": True}, either) == ["arguments.a: not of type integer or null"]
+
+
+def test_half_a_surrogate_pair_stays_escaped(spark):
+    """Made-up arguments with broken characters in a value and in a name."""
+    got = lines(spark, [(1, 0, "assistant", None, [call("a", r'{"a": 1, "\ud800": "x\udfff\ud83d\ude00"}')], None)])
+    assert got[1][5] == r'{"arguments":{"a":1,"\ud800":"x\udfff😀"},"id":"a","name":"add","result":null,"role":"tool"}'
+    assert got[1][3] == [r"arguments.\ud800: unknown", "no answer"]
+
 
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None, None), (1, 0, "tool", None, None, None), (1, 0, "tool", None, None, None), (1, 1, "assistant", "x" * 200_000, [], None),
