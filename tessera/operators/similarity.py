@@ -73,9 +73,11 @@ def nearest_items(entries: DataFrame, k: int = 10, quiet: int = QUIET_DIMENSIONS
     cuts = materialize(levels.groupBy("item").agg(F.min("level").alias("cut"), F.max("above").alias("left_out"), F.first("bound").alias("bound")))
     joined = entries.join(cuts, "item", "left").where(F.col("cut").isNull() | (F.col("level") < F.col("cut")))
 
-    part = materialize(_with_square(_products(joined, entries), norms).join(cuts, "item", "left"))
-    whole = part.where(F.col("cut").isNull()).select("item", "other", "shared", "similarity", "square")
     most = F.col("dot") + F.sqrt(F.col("left_out") * F.greatest(F.lit(0.0), F.col("other_norm") - F.col("mass")))
-    open_pairs = part.where(most >= F.sqrt(F.col("bound") * F.col("norm") * F.col("other_norm")) * (1 - MARGIN))
+    within_reach = most >= F.sqrt(F.col("bound") * F.col("norm") * F.col("other_norm")) * (1 - MARGIN)
+    part = materialize(_with_square(_products(joined, entries), norms).join(cuts, "item", "left")
+                       .where(F.col("cut").isNull() | within_reach))
+    whole = part.where(F.col("cut").isNull()).select("item", "other", "shared", "similarity", "square")
+    open_pairs = part.where(F.col("cut").isNotNull())
     checked = _with_square(_full_products(open_pairs, entries, norms), norms).select(whole.columns)
     return first_n_per_group(whole.union(checked), ["item"], order, k)
