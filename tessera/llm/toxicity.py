@@ -40,6 +40,8 @@ THRESHOLD = 0.3
 CACHE_SIZE = 50_000
 # Characters scored at a time, so that long texts stay small in memory.
 CHUNK_CHARS = 400_000
+# Words whose vectors are summed at a time.
+WORDS_AT_ONCE = 20_000
 
 EDGES = re.compile(r"^\W+|\W+$")
 
@@ -92,9 +94,8 @@ class Words(dict):
 
     def rows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The row of every word of all texts, and the texts' lengths in words."""
-        split = [(t or "").lower().split() for t in texts]
-        lengths = np.array([len(s) for s in split])
-        return np.fromiter((self[w] for s in split for w in s), np.int64, lengths.sum()), lengths
+        rows = [np.array([self[w] for w in (t or "").lower().split()], np.int32) for t in texts]
+        return np.concatenate([np.zeros(0, np.int32), *rows]), np.array([len(r) for r in rows])
 
     def take_fresh(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The slots of the new words."""
@@ -102,6 +103,14 @@ class Words(dict):
         return slots(fresh)
 
 
+def word_vectors(vectors: np.ndarray, flat: np.ndarray, begin: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The vector of every word: the weighted sum of those of its slots, for some words at a time."""
+    ends = [*begin[WORDS_AT_ONCE::WORDS_AT_ONCE], len(flat)]
+    sums = [np.add.reduceat(vectors[flat[a:b]] * weight[a:b, None], begin[i:i + WORDS_AT_ONCE] - a)
+            for i, b in zip(range(0, len(begin), WORDS_AT_ONCE), ends) for a in [begin[i]]]
+    return np.concatenate([vectors[:0], *sums])
+
+
 class Model:
     """The network, the word and character vectors, and the calibration of the score."""
 
@@ -121,10 +130,7 @@ class Model:
             self.words, self.table = Words(), self.network.project(np.zeros((1, VECTOR), np.float32))
         rows, lengths = self.words.rows(texts)
         if self.words.fresh:
-            flat, begin, weight = self.words.take_fresh()
-            new = np.concatenate([np.add.reduceat(self.vectors[flat[a:b]] * weight[a:b, None], begin[i:i + 20_000] - a)
-                                  for i in range(0, len(begin), 20_000)
-                                  for a, b in [(begin[i], begin[i + 20_000] if i + 20_000 < len(begin) else len(flat))]])
+            new = word_vectors(self.vectors, *self.words.take_fresh())
             self.table = np.concatenate([self.table, self.network.project(new)])
         text, first = windows(lengths)
         logits = np.empty(len(text), np.float32)
@@ -229,7 +235,7 @@ def fit(texts: list[str | None], labels: np.ndarray, seed: int) -> Model:
             np.add.at(to_slots, flat[at], np.repeat(to_inputs, sizes, axis=0) * drop[:, None])
             adam.update("vectors", model.vectors, to_slots + 1e-6 * model.vectors)
         if turn + 1 >= FIRST_PASSES:
-            new = np.add.reduceat(model.vectors[flat] * weight[:, None], begin)
+            new = word_vectors(model.vectors, flat, begin, weight)
             table = model.network.project(np.concatenate([np.zeros((1, VECTOR), np.float32), new]))
             for i in range(0, len(text), 2048):
                 part = steps(rows, lengths, text[i:i + 2048], first[i:i + 2048])
