@@ -175,6 +175,7 @@ def searcher(items: list[tuple[str | None, str | None]], window: int, columns: l
     blocks = blocks_of(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         span = pa.struct([(n, pa.int64()) for n in ("first_word", "last_word", "start", "end")])
         types = {"n_words": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
         phrases = Phrases(blocks[0], window)
