@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.operators import graph, suggestions
+from tessera.operators.influence import influence
 from tessera.operators.ranking import top_k
 from tessera.sources.writers import saved, write_lines, write_table
 
@@ -106,6 +107,12 @@ def friend_suggestions(friend_lists: DataFrame, k: int = 10, **limits: int) -> D
                         F.col("mutual_count").cast("bigint").alias("mutual_count"))
 
 
+def user_influence(friend_lists: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Every user who owns a line or stands in one, with a ``score`` that grows with the scores of those who list them."""
+    users = friend_lists.select("user_id").union(friend_lists.select(F.explode("friends"))).where("user_id is not null").distinct()
+    return influence(users, graph.friend_edges(friend_lists.where("user_id is not null")), damping)
+
+
 def friend_list_report(friend_lists: DataFrame) -> DataFrame:
     """One-row validation summary of the raw adjacency lines."""
     per_line = friend_lists.agg(
@@ -205,6 +212,10 @@ def run_friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return friend_suggestions(tables.load(spark, folder, "friend_lists"))
 
 
+def run_user_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return user_influence(tables.load(spark, folder, "friend_lists"))
+
+
 def run_friend_list_report(spark: SparkSession, folder: str) -> DataFrame:
     return friend_list_report(tables.load(spark, folder, "friend_lists"))
 

@@ -71,6 +71,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampType()),
         T.StructField("text", T.StringType()),
     ]),
+    "tool_conversations": T.StructType([
+        T.StructField("message_id", T.LongType()),
+        T.StructField("conv_id", T.LongType()),
+        T.StructField("turn", T.LongType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("tool_calls", T.ArrayType(T.StructType([
+            T.StructField(name, T.StringType()) for name in ("id", "name", "arguments")]))),
+        T.StructField("tool_call_id", T.StringType()),
+    ]),
     "labeled_samples": T.StructType([
         T.StructField("row_id", T.LongType()),
         T.StructField("sample", T.StringType()),

@@ -7,7 +7,8 @@ import pytest
 from tessera.session import build_session
 
 TABLES = ("friend_lists", "user_profiles", "businesses", "reviews", "ratings", "movies", "item_features",
-          "contact_activity", "event_weights", "posts", "labeled_samples")
+          "contact_activity", "event_weights", "posts", "labeled_samples",
+          "tool_conversations")
 
 
 def data_dir(name: str) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import businesses, items, leads, posts, ratings, shift, social
+from tessera.plans import businesses, conversations, items, leads, posts, ratings, shift, social
 from tessera.streaming import jobs as streams
 
 from .conftest import assert_matches_sql, data_dir
@@ -24,7 +24,8 @@ CASES = [
                          "sentiment_label_counts", "user_post_sentiment")
 ] + [
     (items, "valid_item_vectors"), (ratings, "latest_ratings"), (ratings, "similar_movies"),
-    (shift, "encode_labels"), (shift, "padded_features"), (shift, "kernel_width"), (shift, "kernel_affinity"),
+    (conversations, "conversation_tool_calls"),
+    (shift, "feature_shift"), (shift, "encode_labels"), (shift, "padded_features"), (shift, "kernel_width"), (shift, "kernel_affinity"),
 ]
 
 STREAM_CASES = [
