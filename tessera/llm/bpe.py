@@ -39,6 +39,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 # Entries that each of a task's caches holds before it starts afresh.
 CACHE_SIZE = 250_000
+# Texts encoded and decoded at a time, so that the results of a batch aren't all held as Python objects.
+TEXTS = 200
 
 WORD_END = "\n"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -81,12 +83,13 @@ class Vocabulary:
                 self.automaton.add_word(key, (i, len(key)))
         self.automaton.make_automaton()
         self.compatible = Compatible(self)
-        self.source = source
+        rules = {**spec, "model": {**model, "vocab": {}, "merges": [], "unk_token": None}, "added_tokens": [], "post_processor": None}
+        self.rules = json.dumps(rules)
 
     @functools.cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's own tokenizer, for texts that need its normaliser."""
-        return Tokenizer.from_str(self.source)
+        """The library's own tokenizer without its tokens, for texts that need its normaliser."""
+        return Tokenizer.from_str(self.rules)
 
     def crossed(self, a: int, b: int, before: int) -> bool:
         """Whether a merge across the border of a and b comes first, up to rank ``before``.
@@ -233,7 +236,7 @@ def encode_and_decode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, string = encoder(vocabulary), token_strings(vocabulary).__getitem__
-        for texts in batches:
+        for texts in (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS)):
             ids = [known.encode(t.as_py() or "") for t in texts]
             decoded = (" ".join(map(string, np.frombuffer(i, "<u4").tolist())) for i in ids)
             yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
