@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.joins import BROADCAST_ROWS
 from tessera.operators.lineage import materialize
 
 
@@ -26,26 +26,24 @@ def influence(users: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     start = F.lit((1 - damping) / max(n, 1))
     state = materialize(users.join(degrees, "user_id", "left").select(
         "user_id", "degree", start.alias("score"), start.alias("step"), F.lit(0.0).alias("both"), F.lit(0.0).alias("before")))
+    unlinked = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("step"))), F.lit(0.0))
+    ratio = F.when(F.col("before") > 0, F.col("both") / F.col("before")).when(F.col("both") > 0, F.lit(1.0))
     done = 0
     while n:
-        idle = state.where("degree is null").agg(F.sum("step")).first()[0] or 0.0
+        idle, low, high, weight = state.agg(unlinked, F.min(ratio), F.max(ratio), F.max(F.col("both") / F.col("score"))).first()
+        if done > 2 and high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if (most - least) / 2 * weight <= tolerance * (1 + damping):
+                rest = ((least + most) / 2 * F.col("both") - damping * F.col("step")) / (1 + damping)
+                return state.select("user_id", (F.col("score") + rest).alias("score"))
+        if damping ** (done + 1) <= tolerance * (1 - damping) / n:  # all that is still to come, against the smallest score
+            break
         passed = state.where("degree is not null").select("user_id", (F.col("step") / F.col("degree")).alias("part"))
-        reached = (links.join(broadcast_if_small(passed), "user_id").groupBy(F.col("friend_id").alias("user_id"))
+        reached = (links.join(F.broadcast(passed) if n <= BROADCAST_ROWS else passed, "user_id").groupBy(F.col("friend_id").alias("user_id"))
                    .agg(F.sum("part").alias("part")))
         step = damping * (F.coalesce("part", F.lit(0.0)) + idle / n)
         state = materialize(state.join(reached, "user_id", "left").select(
             "user_id", "degree", (F.col("score") + step).alias("score"), step.alias("step"),
             (step + damping * F.col("step")).alias("both"), F.col("both").alias("before")))
         done += 1
-        if damping ** (done + 1) <= tolerance * (1 - damping) / n:  # all that is still to come, against the smallest score
-            break
-        if done < 3:
-            continue
-        ratio = F.when(F.col("before") > 0, F.col("both") / F.col("before")).when(F.col("both") > 0, F.lit(1.0))
-        low, high, weight = state.agg(F.min(ratio), F.max(ratio), F.max(F.col("both") / F.col("score"))).first()
-        if high < 1:
-            least, most = low / (1 - low), high / (1 - high)
-            if (most - least) / 2 * weight <= tolerance * (1 + damping):
-                rest = ((least + most) / 2 * F.col("both") - damping * F.col("step")) / (1 + damping)
-                return state.select("user_id", (F.col("score") + rest).alias("score"))
     return state.select("user_id", "score")
