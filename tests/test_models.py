@@ -282,3 +282,12 @@ def test_cells_leave_out_only_far_rows(spark):
     got = {r.row_id: r.ksum for r in kernels.near_kernel_sums(rows, rows, 2.0, 4.0, 2, block_rows=20).collect()}
     want = np.exp(-2.0 * ((x[:, None] - x[None]) ** 2).sum(-1)).sum(1)
     assert [got[i] for i in range(400)] == pytest.approx(want.tolist(), rel=1e-9)
+
+
+def test_kernel_sums_copy_rows_rarely_and_stay_exact_far_from_the_origin(spark):
+    assert kernels._parts(80_000, kernels.BLOCK_ROWS) <= 10
+    x = np.random.default_rng(3).normal(size=(60, 3)) * [1, 1, 1e7]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(60 + i, (v + [.1, 0, 0]).tolist()) for i, v in enumerate(x)],
+                                 "row_id bigint, features array<double>")
+    got = {r.row_id: r.ksum for r in kernels.kernel_sums(rows, rows, 0.7).collect()}
+    assert np.allclose([got[i] for i in range(120)], 1 + np.exp(-0.7 * 0.01), rtol=1e-9)
