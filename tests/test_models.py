@@ -291,3 +291,15 @@ def test_kernel_sums_copy_rows_rarely_and_stay_exact_far_from_the_origin(spark):
                                  "row_id bigint, features array<double>")
     got = {r.row_id: r.ksum for r in kernels.kernel_sums(rows, rows, 0.7).collect()}
     assert np.allclose([got[i] for i in range(120)], 1 + np.exp(-0.7 * 0.01), rtol=1e-9)
+
+
+def test_exact_median_searches_a_narrow_range_and_widens_it_if_missed(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(300, 2))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "row_id bigint, features array<double>")
+    distances = np.sqrt(((x[:, None] - x) ** 2).sum(-1))[np.triu_indices(300, 1)]
+    ranges, search = [], kernels.distance_histogram
+    monkeypatch.setattr(kernels, "distance_histogram", lambda rows, n, edges: ranges.append(edges[-1] - edges[0]) or search(rows, n, edges))
+    assert np.isclose(shift.median_pair_distance(rows, 300, 2), np.median(distances), rtol=1e-12)
+    assert max(ranges) < 0.1
+    monkeypatch.setattr(shift, "sampled_distances", lambda *_: [0.0, 0.1])
+    assert np.isclose(shift.median_pair_distance(rows, 300, 2), np.median(distances), rtol=1e-12)
