@@ -8,11 +8,16 @@ outgoing edge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import canonical_pair
 
+# Entries of a friend list above which it isn't read as a whole for every pair.
+LONG_LIST = 2000
+
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
     """Distinct directed edges ``(user_id, friend_id)`` without self-loops or nulls."""
@@ -57,15 +62,8 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def _probed_pairs(edges: DataFrame) -> DataFrame:
-    """Every pair with a list at both ends, expanded along its smaller-degree endpoint.
-
-    One row per member ``mid`` of the driving endpoint's set, with its
-    ``copies`` there; ``hit`` are its copies in the other endpoint's list, null
-    if it isn't listed.  Edges without ``copies`` list every friend once.
-    """
-    if "copies" not in edges.columns:
-        edges = edges.withColumn("copies", F.lit(1))
+def _listed_pairs(edges: DataFrame) -> DataFrame:
+    """Every pair with a list at both ends, as ``src``, the end with the smaller degree, and ``dst`` with its degree ``reach``."""
     degree = edges.groupBy("user_id").agg(F.count("*").alias("deg"))
     deg_a = degree.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
     deg_b = degree.select(F.col("user_id").alias("user_b"), F.col("deg").alias("deg_b"))
@@ -74,21 +72,33 @@ def _probed_pairs(edges: DataFrame) -> DataFrame:
         edges.select(lo.alias("user_a"), hi.alias("user_b")).distinct()
         .join(deg_a, "user_a").join(deg_b, "user_b")
     )
-    a_drives = (F.col("deg_a") < F.col("deg_b")) | (
-        (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
-    probes = pairs.select(
-        "user_a", "user_b",
+    a_drives = F.col("deg_a") <= F.col("deg_b")
+    return pairs.select(
         F.when(a_drives, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_drives, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
+        F.greatest("deg_a", "deg_b").alias("reach"),
     )
-    # The driving endpoint has a non-empty set, so every pair expands to at
-    # least one row; a left probe then keeps pairs with no shared friend.
-    expanded = probes.join(
-        edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("mid"), "copies"), "src")
-    return expanded.join(
-        edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("mid"), F.col("copies").alias("hit")),
-        ["dst", "mid"], "left",
-    )
+
+
+def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged: Callable[[Column], Column],
+                    entry: Column | None = None, long_list: int = LONG_LIST) -> DataFrame:
+    """``user_a``, ``user_b`` and ``shared``: the ``result`` of the array of entries in both users' lists.
+
+    The smaller list travels to the larger one as an array, so a pair is one row in every shuffle.  A list of more than
+    ``long_list`` entries isn't read once per pair: the other's entries are looked up in it one by one, and
+    ``merged`` puts the found ones together.
+    """
+    entries = edges.select("user_id", (F.col("friend_id") if entry is None else entry).alias("entry"))
+    lists = entries.groupBy("user_id").agg(F.collect_list("entry").alias("list"))
+    sent = _listed_pairs(edges).join(lists.select(F.col("user_id").alias("src"), F.col("list").alias("short")), "src")
+    a, b = canonical_pair("src", "dst")
+    ends = [a.alias("user_a"), b.alias("user_b")]
+    near = (sent.where(F.col("reach") <= long_list)
+            .join(lists.where(F.size("list") <= long_list).select(F.col("user_id").alias("dst"), "list"), "dst")
+            .select(*ends, result(F.array_intersect("list", "short")).alias("shared")))
+    looked_up = (sent.where(F.col("reach") > long_list).select(*ends, "dst", F.explode("short").alias("entry"))
+                 .join(entries.select(F.col("user_id").alias("dst"), "entry", F.col("entry").alias("hit")), ["dst", "entry"], "left"))
+    return near.union(looked_up.groupBy("user_a", "user_b").agg(merged(F.col("hit")).alias("shared")))
 
 
 def mutual_friend_lists(edges: DataFrame) -> DataFrame:
@@ -97,25 +107,29 @@ def mutual_friend_lists(edges: DataFrame) -> DataFrame:
     A list is at most the smaller endpoint's set, so no group outgrows one
     user's degree.
     """
-    shared = F.filter(F.collect_list(F.when(F.col("hit").isNotNull(), F.col("mid"))), lambda x: x.isNotNull())
-    return (_probed_pairs(edges).groupBy("user_a", "user_b")
-            .agg(F.array_sort(shared).alias("mutual_friends")))
+    found = _shared_friends(edges, F.array_sort, lambda hit: F.array_sort(F.collect_list(hit)))
+    return found.withColumnRenamed("shared", "mutual_friends")
+
+
+def _counts(edges: DataFrame, entry: Column | None = None) -> DataFrame:
+    found = _shared_friends(edges, lambda both: F.size(both).cast("bigint"), F.count, entry)
+    return found.withColumnRenamed("shared", "mutual_count")
 
 
 def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_count)`` for every pair with a list at both ends.
 
-    For each pair the member set of the endpoint with the smaller degree is
-    expanded and probed against the other endpoint's edges, so the work is the
-    sum over pairs of the smaller degree.  A hot user listed by many others
-    therefore never has its own large set copied once per pair, and no pair
-    of friends-of-a-user is enumerated.
+    For each pair the list of the endpoint with the smaller degree is compared
+    with the other's.  A hot user listed by many others therefore never has its
+    own large set copied once per pair, and no pair of friends-of-a-user is enumerated.
     """
-    return (_probed_pairs(edges).groupBy("user_a", "user_b")
-            .agg(F.count("hit").cast("bigint").alias("mutual_count")))
+    return _counts(edges)
 
 
 def mutual_friend_counts_multiset(edges: DataFrame) -> DataFrame:
-    """As :func:`mutual_friend_counts`, but an id in both lists counts as often as both repeat it."""
-    shared = F.sum(F.least("copies", F.coalesce("hit", F.lit(0))))
-    return _probed_pairs(edges).groupBy("user_a", "user_b").agg(shared.cast("bigint").alias("mutual_count"))
+    """As :func:`mutual_friend_counts`, but an id in both lists counts as often as both repeat it.
+
+    The copies of a friend are numbered, so that lists share as many of them as both have.
+    """
+    numbered = edges.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return _counts(numbered, F.struct("friend_id", "copy"))

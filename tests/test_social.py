@@ -3,14 +3,18 @@
 import itertools
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import array_overlap_count
+from tessera.operators import graph
 from tessera.plans import social
 from tessera.sources import read_adjacency, read_profiles
 
+from .conftest import data_dir
+
 ADJ_SCHEMA = "user_id bigint, friends array<bigint>"
 GRAPH = [(1, [2, 3, 9, 10]), (2, [1, 3, 10]), (3, [1, 2]), (9, [1, 10]), (10, [1, 2, 9, 11]), (11, [10]), (12, [])]
 
@@ -182,3 +186,21 @@ def test_suggestions_with_hubs_equal_counting_all_paths(spark):
     graph = spark.createDataFrame([(u, sorted(s)) for u, s in sets.items()], ADJ_SCHEMA)
     for limits in ({"hub_listers": 12, "list_length": 20}, {"hub_listers": 12, "list_length": 200}, {"hub_listers": 0}, {}):
         assert set(map(tuple, social.friend_suggestions(graph, k=4, **limits).collect())) == want
+
+
+def test_long_lists_are_looked_up_with_the_same_result(spark):
+    rows = [(u, [f for f in range(12) if f != u and (u + f) % 3]) for u in range(9)]
+    edges = graph.friend_edges(spark.createDataFrame(rows, "user_id bigint, friends array<bigint>"))
+    lists = dict(rows)
+    want = {(a, b, len(set(lists[a]) & set(lists[b]))) for a in lists for b in lists if a < b and (b in lists[a] or a in lists[b])}
+    for longest in (0, 6, 2000):
+        found = graph._shared_friends(edges, F.size, F.count, long_list=longest)
+        assert {tuple(r) for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("job", [
+    social.run_friend_pair_profiles,
+])
+def test_a_pair_is_sent_as_one_row_with_its_smaller_list(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan
