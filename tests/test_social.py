@@ -200,6 +200,7 @@ def test_long_lists_are_looked_up_with_the_same_result(spark):
 
 @pytest.mark.parametrize("job", [
     social.run_friend_pair_profiles,
+    social.run_top_friend_pairs_profiles,
     social.run_mutual_friend_counts,
 ])
 def test_a_pair_is_sent_as_one_row_with_its_smaller_list(spark, job):
