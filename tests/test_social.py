@@ -200,6 +200,7 @@ def test_long_lists_are_looked_up_with_the_same_result(spark):
 
 @pytest.mark.parametrize("job", [
     social.run_friend_pair_profiles,
+    social.run_top_friend_pairs_profiles_known,
     social.run_top_friend_pairs,
     social.run_mutual_friend_lists,
     social.run_top_friend_pairs_profiles,
