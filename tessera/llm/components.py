@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.lineage import materialize
@@ -13,6 +13,20 @@ def digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """One round over ``high`` and ``low`` of every link.
+
+    Windows give each link its node's smallest neighbour, so a round needs no join: the many joins of small
+    tables, each with a broadcast, would fill the driver's memory.  Links of a node that don't fit in memory are spilled.
+    """
+    both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).union(links.select("high", "low"))
+    smallest = F.least("node", F.min("other").over(Window.partitionBy("node")))
+    larger = both.withColumn("smallest", smallest).where("other > node").select(F.col("other").alias("high"), F.col("smallest").alias("low"))
+    smallest = larger.withColumn("smallest", F.min("low").over(Window.partitionBy("high")))
+    return smallest.select(F.when(F.col("low") > F.col("smallest"), F.col("low")).otherwise(F.col("high")).alias("high"),
+                           F.col("smallest").alias("low")).distinct()
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component``, the smallest node that links lead to, for every linked node but the smallest ones.
 
@@ -25,10 +39,5 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     before = None
     while (now := digest(links)) != before:
         before = now
-        both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).union(links.select("high", "low"))
-        smallest = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("smallest"))
-        larger = (links.join(smallest, links.low == smallest.node).select("high", F.col("smallest").alias("low")).distinct())
-        smallest = larger.groupBy("high").agg(F.min("low").alias("smallest"))
-        smaller = larger.join(smallest, "high").where("low > smallest").select(F.col("low").alias("high"), F.col("smallest").alias("low"))
-        links = materialize(smaller.union(smallest).distinct())
+        links = materialize(contracted(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

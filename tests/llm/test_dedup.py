@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import dedup
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, contracted
 from tessera.llm.dedup import near_duplicates
 from tessera.llm.shingles import shingle_sets
 
@@ -81,6 +81,13 @@ def test_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_round_of_components_needs_no_join(spark):
+    links = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "high long, low long")
+    found = contracted(links)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(2, 1), (3, 1), (4, 2)}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 540)] + [(2, 500)]
