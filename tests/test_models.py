@@ -203,6 +203,16 @@ def test_kmm_weights_meet_bounds_and_the_objective(spark, folder, gamma):
     assert objective(beta) <= best + 0.01 * abs(best)
 
 
+def test_kmm_weights_need_few_products_with_the_kernel(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, "train" if i % 2 else "test", (rng.normal(size=10) * (1 if i % 2 else 0.8) + 0.4 * (i % 2 == 0)).tolist(), "a") for i in range(5000)]
+    products, near = [], kernels.near_kernel_sums
+    monkeypatch.setattr(kernels, "near_kernel_sums", lambda *args, **options: products.append("right_weight" in options) or near(*args, **options))
+    weights = [r.weight for r in shift.kmm_weights(samples(spark, rows), gamma=1.0).collect()]
+    assert len(weights) == 2500 and min(weights) >= 0
+    assert sum(products) <= 8
+
+
 def test_median_of_tied_distances(spark):
     rows = [(i, "train", [float(i % 2)], "a") for i in range(1296)]
     # 648² of the 1296·1295/2 distances are 1, just over half.
