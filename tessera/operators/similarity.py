@@ -1,83 +1,97 @@
-"""Exact nearest items by the cosine of sparse vectors, without comparing all items that share a dimension.
+"""Exact nearest items by the cosine of sparse vectors.
 
-Busy dimensions, such as users who rated nearly everything, would pair up nearly
-all items.  A first search over each item's quietest dimensions finds k items that are
-close; the least of their similarities is the item's bound.  Its busiest dimensions are then left
-out of the join as long as the weight in them is too small to reach that bound on its own.
+Pairs of items that share a dimension are far more than the items themselves, so none is written out as a row.
+Items are dealt into blocks, and each pair of blocks meets in one task, which keeps
+the nearest few of the second block for every item of the first.  Its memory is that of two blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.lineage import materialize
 from tessera.operators.ranking import first_n_per_group
-
-# Dimensions of an item that the first search joins.
-QUIET_DIMENSIONS = 20
-# Leaves room for rounding where a bound decides.
-MARGIN = 1e-9
-
-
-def _products(left: DataFrame, entries: DataFrame) -> DataFrame:
-    """For items that share a dimension of ``left``: their ``dot`` product, ``shared`` dimensions and the other's ``mass`` there."""
-    others = entries.select("dim", F.col("item").alias("other"), F.col("value").alias("other_value"))
-    return (left.select("dim", "item", "value").join(others, "dim").where(F.col("item") != F.col("other")).groupBy("item", "other")
-            .agg(F.sum(F.col("value") * F.col("other_value")).alias("dot"), F.count("*").alias("shared"),
-                 F.sum(F.col("other_value") ** 2).alias("mass")))
-
-
-def _full_products(pairs: DataFrame, entries: DataFrame, norms: DataFrame) -> DataFrame:
-    """``dot`` and ``shared`` of the given pairs over all dimensions, read off the shorter vector of each."""
-    size = norms.select(F.col("item").alias("of"), "size")
-    sized = (pairs.select("item", "other").join(size.toDF("item", "size"), "item").join(size.toDF("other", "other_size"), "other"))
-    first = F.col("size") <= F.col("other_size")
-    probes = sized.select("item", "other", F.when(first, F.col("item")).otherwise(F.col("other")).alias("short"),
-                          F.when(first, F.col("other")).otherwise(F.col("item")).alias("long"))
-    read = probes.join(entries.select(F.col("item").alias("short"), "dim", "value"), "short")
-    return (read.join(entries.select(F.col("item").alias("long"), "dim", F.col("value").alias("other_value")), ["long", "dim"])
-            .groupBy("item", "other").agg(F.sum(F.col("value") * F.col("other_value")).alias("dot"), F.count("*").alias("shared")))
-
-
-def _with_square(products: DataFrame, norms: DataFrame) -> DataFrame:
-    """Adds ``similarity``, and its ``square`` with its sign: for whole numbers, equal cosines have equal squares."""
-    norm = norms.select(F.col("item").alias("of"), "norm")
-    product = F.col("norm") * F.col("other_norm")
-    return (products.join(norm.toDF("item", "norm"), "item").join(norm.toDF("other", "other_norm"), "other")
-            .withColumn("square", F.col("dot") * F.abs("dot") / product).withColumn("similarity", F.col("dot") / F.sqrt(product)))
-
-
-def nearest_items(entries: DataFrame, k: int = 10, quiet: int = QUIET_DIMENSIONS) -> DataFrame:
+from tessera.session import ship_package
+
+# Vector entries of a block; smaller tables are cut into up to ``MIN_PARTS`` blocks of at least ``MIN_BLOCK_ENTRIES``.
+BLOCK_ENTRIES, MIN_BLOCK_ENTRIES, MIN_PARTS = 2_000_000, 20_000, 6
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _offsets(table: pa.Table) -> np.ndarray:
+    return np.append(0, np.cumsum(table["size"].to_numpy()))
+
+
+def _nearest(lefts: pa.Table, rights: pa.Table, k: int) -> list[np.ndarray]:
+    """Left row, right row, shared dimensions, similarity and its square: for each left row, the ``k`` nearest right ones."""
+    dims = _flat(rights["dims"])
+    order = np.argsort(dims, kind="stable")
+    owner, owned = np.repeat(np.arange(len(rights)), rights["size"].to_numpy())[order], _flat(rights["values"])[order]
+    known, first, count = np.unique(dims[order], return_index=True, return_counts=True)
+    dims, values, ends = _flat(lefts["dims"]), _flat(lefts["values"]), _offsets(lefts)
+    place = np.minimum(np.searchsorted(known, dims), len(known) - 1)
+    count_of = np.where(known[place] == dims, count[place], 0)
+    ids, norms = rights["item"].to_numpy(), rights["norm"].to_numpy()
+    dots, shared, last = np.zeros(len(rights)), np.zeros(len(rights), np.int64), np.zeros(len(rights), np.int64)
+    found = []
+    for row, (item, norm) in enumerate(zip(lefts["item"].to_numpy(), lefts["norm"].to_numpy())):
+        entries = slice(ends[row], ends[row + 1])
+        counts = count_of[entries]
+        steps = np.arange(counts.sum())
+        met = steps + np.repeat(first[place[entries]] - np.cumsum(counts) + counts, counts)
+        others = owner[met]
+        np.add.at(dots, others, np.repeat(values[entries], counts) * owned[met])
+        np.add.at(shared, others, 1)
+        last[others] = steps
+        others = others[last[others] == steps]  # each once
+        dot, both = dots[others], shared[others]
+        dots[others], shared[others] = 0, 0
+        product = norm * norms[others]
+        square = np.where(ids[others] == item, -np.inf, dot * np.abs(dot) / product)
+        best = np.arange(len(others))
+        if len(best) > k:
+            best = np.flatnonzero(square >= np.partition(square, -k)[-k])
+        best = best[np.lexsort((ids[others[best]], -square[best]))][:k]
+        best = best[square[best] > -np.inf]
+        found.append((np.full(len(best), row), others[best], both[best], dot[best] / np.sqrt(product[best]), square[best]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def nearest_items(entries: DataFrame, k: int = 10, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """``(item, other, shared, similarity, square)``: each item's ``k`` most similar others, ties to the smaller id.
 
-    ``entries (item, dim, value)`` holds each item's values other than zero, one row for each dimension.
-    Only items that share a dimension are compared.
+    ``entries (item, dim, value)`` holds each item's values other than zero, one row for each dimension; items and
+    dimensions are whole numbers.  Only items that share a dimension are compared.  ``square`` is that of the similarity,
+    with its sign: for whole numbers, equal cosines have equal squares.
     """
-    busy = entries.groupBy("dim").agg(F.count("*").alias("busy"))
-    # Dimensions in order of how many items they pair, as a bounded number of levels, so that no item's vector must fit a task.
-    level = F.floor(F.log2("busy") * 4) * 16 + F.pmod(F.xxhash64("dim"), F.lit(16))
-    entries = materialize(entries.join(busy, "dim").withColumn("level", level))
-    norms = materialize(entries.groupBy("item").agg(F.sum(F.col("value") ** 2).alias("norm"), F.count("*").alias("size")))
-    order = [F.col("square").desc(), F.col("other").asc()]
-
-    quietest = first_n_per_group(entries, ["item"], [F.col("busy").asc(), F.col("dim").asc()], quiet)
-    close = first_n_per_group(_with_square(_products(quietest, entries), norms), ["item"], order, k)
-    bounds = (_with_square(_full_products(close, entries, norms), norms).groupBy("item")
-              .agg(F.min("square").alias("bound"), F.count("*").alias("found")).where((F.col("found") == k) & (F.col("bound") > 0)))
-
-    busier = Window.partitionBy("item").orderBy(F.col("level").desc())
-    levels = (entries.groupBy("item", "level").agg(F.sum(F.col("value") ** 2).alias("mass"))
-              .withColumn("above", F.sum("mass").over(busier)).join(bounds, "item").join(norms, "item")
-              .where(F.col("above") < F.col("bound") * F.col("norm") * (1 - MARGIN)))
-    cuts = materialize(levels.groupBy("item").agg(F.min("level").alias("cut"), F.max("above").alias("left_out"), F.first("bound").alias("bound")))
-    joined = entries.join(cuts, "item", "left").where(F.col("cut").isNull() | (F.col("level") < F.col("cut")))
-
-    most = F.col("dot") + F.sqrt(F.col("left_out") * F.greatest(F.lit(0.0), F.col("other_norm") - F.col("mass")))
-    within_reach = most >= F.sqrt(F.col("bound") * F.col("norm") * F.col("other_norm")) * (1 - MARGIN)
-    part = materialize(_with_square(_products(joined, entries), norms).join(cuts, "item", "left")
-                       .where(F.col("cut").isNull() | within_reach))
-    whole = part.where(F.col("cut").isNull()).select("item", "other", "shared", "similarity", "square")
-    open_pairs = part.where(F.col("cut").isNotNull())
-    checked = _with_square(_full_products(open_pairs, entries, norms), norms).select(whole.columns)
-    return first_n_per_group(whole.union(checked), ["item"], order, k)
+    ship_package(entries.sparkSession)
+    vector = F.array_sort(F.collect_list(F.struct("dim", "value")))
+    vectors = materialize(entries.dropna().groupBy("item").agg(vector.alias("vector"), F.sum(F.col("value") ** 2).alias("norm"))
+                          .select("item", "norm", F.size("vector").alias("size"), F.col("vector.dim").alias("dims"),
+                                  F.col("vector.value").alias("values")))
+    total = vectors.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, math.ceil(total / block_entries), min(MIN_PARTS, total // MIN_BLOCK_ENTRIES))
+    own, every = F.pmod(F.xxhash64("item"), F.lit(parts)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    kind = vectors.schema["item"].dataType
+    schema = T.StructType([T.StructField("item", kind), T.StructField("other", kind), T.StructField("shared", T.LongType()),
+                           T.StructField("similarity", T.DoubleType()), T.StructField("square", T.DoubleType())])
+
+    def block(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        if not len(lefts) or not len(rights):
+            return pa.table([lefts["item"][:0], lefts["item"][:0], pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 2], schema.names)
+        left, right, *measures = _nearest(lefts, rights, k)
+        return pa.table([lefts["item"].take(pa.array(left)), rights["item"].take(pa.array(right)), *map(pa.array, measures)], schema.names)
+
+    left, right = (vectors.select(own.alias(mine), every.alias(other), *[F.col(c).alias(c) for c in vectors.columns])
+                   for mine, other in ("ab", "ba"))
+    near = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(block, schema)
+    return first_n_per_group(near, ["item"], [F.col("square").desc(), F.col("other").asc()], k)

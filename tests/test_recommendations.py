@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tessera.operators import similarity
 from tessera.plans import ratings
 
 RATINGS = "user_id int, item_id int, rating double, rated_at timestamp"
@@ -31,6 +32,29 @@ def test_similar_movies_equal_comparing_all(spark, lowest):
     assert sorted(map(tuple, ratings.similar_movies(table, k=4).collect())) == want
 
 
+def test_pairs_of_movies_are_not_stored(spark, monkeypatch):
+    """Two users rated everything, so all movies pair up; what is written on the way stays as small as the ratings."""
+    written, materialize = [], similarity.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    table = spark.createDataFrame([(u, i, 5.0, None) for u in range(2) for i in range(80)], RATINGS)
+    assert ratings.similar_movies(table).count() == 800
+    assert sum(written) <= 160
+
+
+def test_blocks_of_movies_find_the_same(spark):
+    draw = random.Random(9)
+    rows = [(i, u, float(draw.randint(1, 5))) for u in range(40) for i in range(50) if draw.random() < 0.2]
+    table = spark.createDataFrame(rows, "item int, dim int, value double")
+    whole, parted = (sorted(map(tuple, similarity.nearest_items(table, 5, size).collect())) for size in (1000, 60))
+    assert whole == parted and len(whole) == 250
+
+
 def test_recommended_movies_are_unrated_and_ten_or_all(spark):
     draw = random.Random(5)
     rated = {(u, i): float(draw.randint(1, 5)) for u in range(12) for i in range(30) if draw.random() < 0.4}
