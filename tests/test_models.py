@@ -313,3 +313,14 @@ def test_exact_median_searches_a_narrow_range_and_widens_it_if_missed(spark, mon
     assert max(ranges) < 0.1
     monkeypatch.setattr(shift, "sampled_distances", lambda *_: [0.0, 0.1])
     assert np.isclose(shift.median_pair_distance(rows, 300, 2), np.median(distances), rtol=1e-12)
+
+
+def test_exact_median_needs_two_passes_over_all_pairs(spark, monkeypatch):
+    x = np.random.default_rng(6).normal(size=(5000, 3))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "row_id bigint, features array<double>").persist()
+    passes, search = [], kernels.distance_histogram
+    monkeypatch.setattr(kernels, "distance_histogram", lambda *given: passes.append(given) or search(*given))
+    want = np.median(np.concatenate([np.sqrt(((x[i] - x[i + 1:]) ** 2).sum(-1)) for i in range(4999)]))
+    assert np.isclose(shift.median_pair_distance(rows, 5000, 3), want, rtol=1e-12)
+    assert len(passes) <= 2
+    rows.unpersist()
