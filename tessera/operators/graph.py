@@ -10,13 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.arrays import canonical_pair
+from tessera.session import ship_package
 
 # Entries of a friend list above which it isn't read as a whole for every pair.
 LONG_LIST = 2000
+# Pairs that look their entries up in such a list together.
+GROUP_PAIRS = 10_000
 
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
@@ -62,32 +69,55 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def _sizes(edges: DataFrame) -> DataFrame:
+    """``user_id``, ``deg`` and ``met`` of everyone with a list: its length, and a bound of the pairs they are in."""
+    listed = edges.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers"))
+    return (edges.groupBy("user_id").agg(F.count("*").alias("deg")).join(listed, "user_id", "left")
+            .select("user_id", "deg", (F.col("deg") + F.coalesce("listers", F.lit(0))).alias("met")))
+
+
 def _listed_pairs(edges: DataFrame) -> DataFrame:
-    """Every pair with a list at both ends, as ``src``, the end with the smaller degree, and ``dst`` with its degree ``reach``."""
-    degree = edges.groupBy("user_id").agg(F.count("*").alias("deg"))
-    deg_a = degree.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
-    deg_b = degree.select(F.col("user_id").alias("user_b"), F.col("deg").alias("deg_b"))
+    """Every pair with a list at both ends, as ``src``, the end with the smaller degree, and ``dst``.
+
+    ``reach`` is the degree of ``dst``, and ``met`` bounds the pairs it is in.
+    """
+    sizes = _sizes(edges).select("user_id", F.struct("deg", "met").alias("size"))
+    size_a = sizes.select(F.col("user_id").alias("user_a"), F.col("size").alias("size_a"))
+    size_b = sizes.select(F.col("user_id").alias("user_b"), F.col("size").alias("size_b"))
     lo, hi = canonical_pair("user_id", "friend_id")
     pairs = (
         edges.select(lo.alias("user_a"), hi.alias("user_b")).distinct()
-        .join(deg_a, "user_a").join(deg_b, "user_b")
+        .join(size_a, "user_a").join(size_b, "user_b")
     )
-    a_drives = F.col("deg_a") <= F.col("deg_b")
+    a_drives = F.col("size_a.deg") <= F.col("size_b.deg")
     return pairs.select(
         F.when(a_drives, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_drives, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
-        F.greatest("deg_a", "deg_b").alias("reach"),
+        F.when(a_drives, F.col("size_b.deg")).otherwise(F.col("size_a.deg")).alias("reach"),
+        F.when(a_drives, F.col("size_b.met")).otherwise(F.col("size_a.met")).alias("met"),
     )
 
 
+def _look_up(pairs: pa.Table, lists: pa.Table) -> pa.Table:
+    """``src``, ``dst`` and ``hit`` for every entry of a pair's ``short`` list in the one long list; null where there is none."""
+    short = pairs["short"].combine_chunks()
+    entries, owner = short.flatten(), np.repeat(np.arange(len(pairs)), pc.list_value_length(short).to_numpy(zero_copy_only=False))
+    found = np.flatnonzero(pc.is_in(entries, value_set=lists["list"].combine_chunks().flatten()).to_numpy(zero_copy_only=False))
+    missed = np.setdiff1d(np.arange(len(pairs)), owner[found])
+    rows = pa.array(np.concatenate([owner[found], missed]))
+    hits = pa.concat_arrays([entries.take(pa.array(found)), pa.nulls(len(missed), entries.type)])
+    return pa.table([pairs["src"].take(rows), pairs["dst"].take(rows), hits], ["src", "dst", "hit"])
+
+
 def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged: Callable[[Column], Column],
-                    entry: Column | None = None, long_list: int = LONG_LIST) -> DataFrame:
+                    entry: Column | None = None, long_list: int = LONG_LIST, group_pairs: int = GROUP_PAIRS) -> DataFrame:
     """``user_a``, ``user_b`` and ``shared``: the ``result`` of the array of entries in both users' lists.
 
     The smaller list travels to the larger one as an array, so a pair is one row in every shuffle.  A list of more than
-    ``long_list`` entries isn't read once per pair: the other's entries are looked up in it one by one, and
-    ``merged`` puts the found ones together.
+    ``long_list`` entries isn't read once per pair: up to about ``group_pairs`` of its pairs look their entries up in it
+    together, and ``merged`` puts the found ones of a pair together.  Entries are numbers or text.
     """
+    ship_package(edges.sparkSession)
     entries = edges.select("user_id", (F.col("friend_id") if entry is None else entry).alias("entry"))
     lists = entries.groupBy("user_id").agg(F.collect_list("entry").alias("list"))
     sent = _listed_pairs(edges).join(lists.select(F.col("user_id").alias("src"), F.col("list").alias("short")), "src")
@@ -96,9 +126,14 @@ def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged
     near = (sent.where(F.col("reach") <= long_list)
             .join(lists.where(F.size("list") <= long_list).select(F.col("user_id").alias("dst"), "list"), "dst")
             .select(*ends, result(F.array_intersect("list", "short")).alias("shared")))
-    looked_up = (sent.where(F.col("reach") > long_list).select(*ends, "dst", F.explode("short").alias("entry"))
-                 .join(entries.select(F.col("user_id").alias("dst"), "entry", F.col("entry").alias("hit")), ["dst", "entry"], "left"))
-    return near.union(looked_up.groupBy("user_a", "user_b").agg(merged(F.col("hit")).alias("shared")))
+    far = sent.where(F.col("reach") > long_list)
+    groups = F.ceil(F.col("met") / group_pairs)
+    asked = far.select("src", "dst", "short", F.pmod(F.xxhash64("src"), groups).alias("group"))
+    long_lists = (lists.where(F.size("list") > long_list).join(_sizes(edges), "user_id")
+                  .select(F.col("user_id").alias("dst"), "list", F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1)).alias("group")))
+    schema = T.StructType([far.schema["src"], far.schema["dst"], T.StructField("hit", entries.schema["entry"].dataType)])
+    looked_up = asked.groupBy("dst", "group").cogroup(long_lists.groupBy("dst", "group")).applyInArrow(_look_up, schema)
+    return near.union(looked_up.groupBy(*ends).agg(merged(F.col("hit")).alias("shared")))
 
 
 def mutual_friend_lists(edges: DataFrame) -> DataFrame:
@@ -132,4 +167,4 @@ def mutual_friend_counts_multiset(edges: DataFrame) -> DataFrame:
     The copies of a friend are numbered, so that lists share as many of them as both have.
     """
     numbered = edges.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return _counts(numbered, F.struct("friend_id", "copy"))
+    return _counts(numbered, F.concat_ws(":", "friend_id", "copy"))

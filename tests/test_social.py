@@ -198,6 +198,17 @@ def test_long_lists_are_looked_up_with_the_same_result(spark):
         assert {tuple(r) for r in found.collect()} == want
 
 
+def test_pairs_with_long_lists_travel_whole_and_meet_in_groups(spark):
+    rows = [(u, [f for f in range(12) if f != u and (u * f) % 5 != 1]) for u in range(9)]
+    lists = {u: set(friends) for u, friends in rows}
+    want = {(a, b, tuple(sorted(lists[a] & lists[b]))) for a in lists for b in lists if a < b and (b in lists[a] or a in lists[b])}
+    edges = graph.friend_edges(spark.createDataFrame(rows, ADJ_SCHEMA))
+    for groups in ({}, {"group_pairs": 2}):
+        found = graph._shared_friends(edges, F.array_sort, lambda hit: F.array_sort(F.collect_list(hit)), long_list=3, **groups)
+        assert "explode(short" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert {(a, b, tuple(shared)) for a, b, shared in found.collect()} == want
+
+
 @pytest.mark.parametrize("job", [
     social.run_friend_pair_profiles,
     social.run_top_friend_pairs_profiles_known,
