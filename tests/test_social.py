@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import array_overlap_count
-from tessera.operators import graph
+from tessera.operators import graph, suggestions
 from tessera.plans import social
 from tessera.sources import read_adjacency, read_profiles
 
@@ -184,10 +185,31 @@ def test_suggestions_with_hubs_equal_counting_all_paths(spark):
             want.add((u, -len(sets[u] & sets[v]), v))
     want = {(u, rank + 1, v, -n) for u in sets for rank, (_, n, v) in enumerate(sorted(w for w in want if w[0] == u)[:4])}
     graph = spark.createDataFrame([(u, sorted(s)) for u, s in sets.items()], ADJ_SCHEMA)
-    for limits in ({"hub_listers": 12, "list_length": 20}, {"hub_listers": 12, "list_length": 200}, {"hub_listers": 0}, {}):
+    for limits in ({"hub_listers": 12, "list_length": 20}, {"hub_listers": 12, "list_length": 200}, {"hub_listers": 0}, {},
+                   {"hub_listers": 12, "list_length": 20, "task_rows": 30}):
         assert set(map(tuple, social.friend_suggestions(graph, k=4, **limits).collect())) == want
 
 
+def test_suggestions_are_counted_in_more_tasks_if_there_are_more_paths(spark):
+    def tasks(users):
+        """Every ten users list the same three friends."""
+        edges = spark.createDataFrame([(u, -(u // 10 * 3 + f + 1)) for u in range(users) for f in range(3)], "user_id long, friend_id long")
+        found = suggestions.friend_suggestions(edges, k=2, task_rows=100)
+        assert found.count() == 2 * users and found.where("mutual_count = 3").count() == 2 * users
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        return {int(n) for n in re.findall(r"RepartitionByExpression \[user_id.*\], (\d+)", plan)}
+
+    assert tasks(20) == {8} and tasks(200) == {73}
+
+
+def test_suggestions_skip_odd_rows(spark):
+    rows = [(1, [5, 5, None, 1]), (1, [5, 6]), (2, [5, 6]), (2, [5, 6]), (3, None), (4, []), (None, [5, 6]), (6, [5]), (7, [None])]
+    for limits in ({}, {"hub_listers": 1}, {"task_rows": 2}):
+        found = social.friend_suggestions(spark.createDataFrame(rows, ADJ_SCHEMA), **limits)
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+    assert social.friend_suggestions(spark.createDataFrame([], ADJ_SCHEMA)).count() == 0
+
+
 def test_long_lists_are_looked_up_with_the_same_result(spark):
     rows = [(u, [f for f in range(12) if f != u and (u + f) % 3]) for u in range(9)]
     edges = graph.friend_edges(spark.createDataFrame(rows, "user_id bigint, friends array<bigint>"))
