top_friend_pairs_profiles: work out the friend pairs once

Symptom: The job shuffled far more than it read: 144 MB written and 246 MB read on 100,500 friend lists.
Evidence: Pairs with short and with long friend lists are compared in different ways, and each way made the distinct pairs and their list lengths again from the input. The edges were shuffled again for every use, and the number of listers was counted for every user, though only long lists need it.
Fix: Distinct edges, list lengths and pairs are each stored once in the checkpoint folder and read by both ways. Listers are counted only for users with long lists, and these lists are gathered from their own edges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 352 s, shuffle 1.68 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 206 MB; at 6 GB of input CPU 1832 -> 1072 s, shuffle 10.17 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 4.34 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 553 -> 386 s, shuffle 1.68 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 206 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.arrays import canonical_pair
+from tessera.operators.joins import broadcast_if_small
+from tessera.operators.lineage import materialize
 from tessera.session import ship_package
 
 # Entries of a friend list above which it isn't read as a whole for every pair.
@@ -70,31 +72,35 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
 
 
 def _sizes(edges: DataFrame) -> DataFrame:
-    """``user_id``, ``deg`` and ``met`` of everyone with a list: its length, and a bound of the pairs they are in."""
-    listed = edges.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers"))
-    return (edges.groupBy("user_id").agg(F.count("*").alias("deg")).join(listed, "user_id", "left")
-            .select("user_id", "deg", (F.col("deg") + F.coalesce("listers", F.lit(0))).alias("met")))
+    """``user_id`` and ``deg`` of everyone with a list: its length."""
+    return edges.groupBy("user_id").agg(F.count("*").alias("deg"))
 
 
-def _listed_pairs(edges: DataFrame) -> DataFrame:
+def _groups(edges: DataFrame, long: DataFrame, group_pairs: int) -> DataFrame:
+    """``dst`` and ``groups``: in how many groups the pairs of each user in ``long`` are, by the most pairs they can be in."""
+    listed = (edges.join(broadcast_if_small(long.select(F.col("user_id").alias("friend_id"))), "friend_id", "left_semi")
+              .groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers")))
+    pairs = F.col("deg") + F.coalesce("listers", F.lit(0))
+    return long.join(listed, "user_id", "left").select(F.col("user_id").alias("dst"), F.ceil(pairs / group_pairs).alias("groups"))
+
+
+def _listed_pairs(edges: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every pair with a list at both ends, as ``src``, the end with the smaller degree, and ``dst``.
 
-    ``reach`` is the degree of ``dst``, and ``met`` bounds the pairs it is in.
+    ``sizes`` holds the degree ``deg`` of everyone with a list, and ``reach`` is that of ``dst``.
     """
-    sizes = _sizes(edges).select("user_id", F.struct("deg", "met").alias("size"))
-    size_a = sizes.select(F.col("user_id").alias("user_a"), F.col("size").alias("size_a"))
-    size_b = sizes.select(F.col("user_id").alias("user_b"), F.col("size").alias("size_b"))
+    deg_a = sizes.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
+    deg_b = sizes.select(F.col("user_id").alias("user_b"), F.col("deg").alias("deg_b"))
     lo, hi = canonical_pair("user_id", "friend_id")
     pairs = (
         edges.select(lo.alias("user_a"), hi.alias("user_b")).distinct()
-        .join(size_a, "user_a").join(size_b, "user_b")
+        .join(deg_a, "user_a").join(deg_b, "user_b")
     )
-    a_drives = F.col("size_a.deg") <= F.col("size_b.deg")
+    a_drives = F.col("deg_a") <= F.col("deg_b")
     return pairs.select(
         F.when(a_drives, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_drives, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
-        F.when(a_drives, F.col("size_b.deg")).otherwise(F.col("size_a.deg")).alias("reach"),
-        F.when(a_drives, F.col("size_b.met")).otherwise(F.col("size_a.met")).alias("met"),
+        F.greatest("deg_a", "deg_b").alias("reach"),
     )
 
 
@@ -116,21 +122,27 @@ def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged
     The smaller list travels to the larger one as an array, so a pair is one row in every shuffle.  A list of more than
     ``long_list`` entries isn't read once per pair: up to about ``group_pairs`` of its pairs look their entries up in it
     together, and ``merged`` puts the found ones of a pair together.  Entries are numbers or text.
+
+    Pairs with short and with long lists take different ways, so the pairs are stored and not worked out for each.
     """
     ship_package(edges.sparkSession)
+    edges = materialize(edges)
+    sizes = materialize(_sizes(edges))
+    pairs = materialize(_listed_pairs(edges, sizes))
     entries = edges.select("user_id", (F.col("friend_id") if entry is None else entry).alias("entry"))
     lists = entries.groupBy("user_id").agg(F.collect_list("entry").alias("list"))
-    sent = _listed_pairs(edges).join(lists.select(F.col("user_id").alias("src"), F.col("list").alias("short")), "src")
+    sent = pairs.join(lists.select(F.col("user_id").alias("src"), F.col("list").alias("short")), "src")
     a, b = canonical_pair("src", "dst")
     ends = [a.alias("user_a"), b.alias("user_b")]
     near = (sent.where(F.col("reach") <= long_list)
             .join(lists.where(F.size("list") <= long_list).select(F.col("user_id").alias("dst"), "list"), "dst")
             .select(*ends, result(F.array_intersect("list", "short")).alias("shared")))
-    far = sent.where(F.col("reach") > long_list)
-    groups = F.ceil(F.col("met") / group_pairs)
-    asked = far.select("src", "dst", "short", F.pmod(F.xxhash64("src"), groups).alias("group"))
-    long_lists = (lists.where(F.size("list") > long_list).join(_sizes(edges), "user_id")
-                  .select(F.col("user_id").alias("dst"), "list", F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1)).alias("group")))
+    groups = materialize(_groups(edges, sizes.where(F.col("deg") > long_list), group_pairs))
+    far = sent.where(F.col("reach") > long_list).join(groups, "dst")
+    asked = far.select("src", "dst", "short", F.pmod(F.xxhash64("src"), "groups").alias("group"))
+    long_lists = (entries.withColumnRenamed("user_id", "dst").join(broadcast_if_small(groups), "dst")
+                  .groupBy("dst", "groups").agg(F.collect_list("entry").alias("list"))
+                  .select("dst", "list", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group")))
     schema = T.StructType([far.schema["src"], far.schema["dst"], T.StructField("hit", entries.schema["entry"].dataType)])
     looked_up = asked.groupBy("dst", "group").cogroup(long_lists.groupBy("dst", "group")).applyInArrow(_look_up, schema)
     return near.union(looked_up.groupBy(*ends).agg(merged(F.col("hit")).alias("shared")))

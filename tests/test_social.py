@@ -231,6 +231,13 @@ def test_pairs_with_long_lists_travel_whole_and_meet_in_groups(spark):
         assert {(a, b, tuple(shared)) for a, b, shared in found.collect()} == want
 
 
+def test_pairs_are_worked_out_once_for_short_and_long_lists(spark):
+    odd = GRAPH + [(None, [1, 2]), (3, [None, 3, 9]), (3, [9, 9]), (14, None), (15, [None])]
+    found = social.mutual_friend_counts(spark.createDataFrame(odd, ADJ_SCHEMA))
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString().replace("explode(sequence", "")
+    assert rows(found, "user_a", "user_b", "mutual_count") == brute_force(GRAPH + [(3, [9])])
+
+
 @pytest.mark.parametrize("job", [
     social.run_friend_pair_profiles,
     social.run_top_friend_pairs_profiles_known,
