@@ -84,18 +84,21 @@ def _groups(edges: DataFrame, long: DataFrame, group_pairs: int) -> DataFrame:
     return long.join(listed, "user_id", "left").select(F.col("user_id").alias("dst"), F.ceil(pairs / group_pairs).alias("groups"))
 
 
-def _listed_pairs(edges: DataFrame, sizes: DataFrame) -> DataFrame:
+def _listing_ends(edges: DataFrame) -> DataFrame:
+    """Every pair once, with ``a_lists`` and ``b_lists``: whether that end lists the other.  Repeated edges change nothing."""
+    a, b = canonical_pair("user_id", "friend_id")
+    return (edges.groupBy(a.alias("user_a"), b.alias("user_b"))
+            .agg(F.bool_or(F.col("user_id") < F.col("friend_id")).alias("a_lists"), F.bool_or(F.col("user_id") > F.col("friend_id")).alias("b_lists")))
+
+
+def _listed_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every pair with a list at both ends, as ``src``, the end with the smaller degree, and ``dst``.
 
     ``sizes`` holds the degree ``deg`` of everyone with a list, and ``reach`` is that of ``dst``.
     """
     deg_a = sizes.select(F.col("user_id").alias("user_a"), F.col("deg").alias("deg_a"))
     deg_b = sizes.select(F.col("user_id").alias("user_b"), F.col("deg").alias("deg_b"))
-    lo, hi = canonical_pair("user_id", "friend_id")
-    pairs = (
-        edges.select(lo.alias("user_a"), hi.alias("user_b")).distinct()
-        .join(deg_a, "user_a").join(deg_b, "user_b")
-    )
+    pairs = pairs.select("user_a", "user_b").join(deg_a, "user_a").join(deg_b, "user_b")
     a_drives = F.col("deg_a") <= F.col("deg_b")
     return pairs.select(
         F.when(a_drives, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
@@ -123,20 +126,26 @@ def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged
     ``long_list`` entries isn't read once per pair: up to about ``group_pairs`` of its pairs look their entries up in it
     together, and ``merged`` puts the found ones of a pair together.  Entries are numbers or text.
 
-    Pairs with short and with long lists take different ways, so the pairs are stored and not worked out for each.
+    One shuffle of the edges gives both the distinct pairs and the distinct edges.  Pairs with short and with long lists
+    take different ways, so the pairs are stored and not worked out for each.
     """
     ship_package(edges.sparkSession)
-    edges = materialize(edges)
-    sizes = materialize(_sizes(edges))
-    pairs = materialize(_listed_pairs(edges, sizes))
+    ends = materialize(_listing_ends(edges))
+    if entry is None:
+        edges = (ends.where("a_lists").select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"))
+                 .union(ends.where("b_lists").select("user_b", "user_a")))
+    else:
+        edges = materialize(edges)
     entries = edges.select("user_id", (F.col("friend_id") if entry is None else entry).alias("entry"))
+    sizes = materialize(_sizes(edges))
+    pairs = materialize(_listed_pairs(ends, sizes))
     lists = entries.groupBy("user_id").agg(F.collect_list("entry").alias("list"))
     sent = pairs.join(lists.select(F.col("user_id").alias("src"), F.col("list").alias("short")), "src")
     a, b = canonical_pair("src", "dst")
-    ends = [a.alias("user_a"), b.alias("user_b")]
+    keys = [a.alias("user_a"), b.alias("user_b")]
     near = (sent.where(F.col("reach") <= long_list)
             .join(lists.where(F.size("list") <= long_list).select(F.col("user_id").alias("dst"), "list"), "dst")
-            .select(*ends, result(F.array_intersect("list", "short")).alias("shared")))
+            .select(*keys, result(F.array_intersect("list", "short")).alias("shared")))
     groups = materialize(_groups(edges, sizes.where(F.col("deg") > long_list), group_pairs))
     far = sent.where(F.col("reach") > long_list).join(groups, "dst")
     asked = far.select("src", "dst", "short", F.pmod(F.xxhash64("src"), "groups").alias("group"))
@@ -145,7 +154,7 @@ def _shared_friends(edges: DataFrame, result: Callable[[Column], Column], merged
                   .select("dst", "list", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group")))
     schema = T.StructType([far.schema["src"], far.schema["dst"], T.StructField("hit", entries.schema["entry"].dataType)])
     looked_up = asked.groupBy("dst", "group").cogroup(long_lists.groupBy("dst", "group")).applyInArrow(_look_up, schema)
-    return near.union(looked_up.groupBy(*ends).agg(merged(F.col("hit")).alias("shared")))
+    return near.union(looked_up.groupBy(*keys).agg(merged(F.col("hit")).alias("shared")))
 
 
 def mutual_friend_lists(edges: DataFrame) -> DataFrame:

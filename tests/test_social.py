@@ -231,6 +231,14 @@ def test_pairs_with_long_lists_travel_whole_and_meet_in_groups(spark):
         assert {(a, b, tuple(shared)) for a, b, shared in found.collect()} == want
 
 
+def test_one_shuffle_gives_pairs_and_edges(spark):
+    edges = graph.friend_edges(spark.createDataFrame(GRAPH + [(3, [9, 3]), (3, [9])], ADJ_SCHEMA))
+    ends = graph._listing_ends(edges)
+    assert ends._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {(r.user_a, r.user_b): (r.a_lists, r.b_lists) for r in ends.collect()}
+    assert got[(1, 2)] == (True, True) and got[(3, 9)] == (True, False) and len(got) == 9
+
+
 def test_pairs_are_worked_out_once_for_short_and_long_lists(spark):
     odd = GRAPH + [(None, [1, 2]), (3, [None, 3, 9]), (3, [9, 9]), (14, None), (15, [None])]
     found = social.mutual_friend_counts(spark.createDataFrame(odd, ADJ_SCHEMA))
